@@ -40,20 +40,15 @@ def has_points(rings: Column) -> Column:
     return point_count(rings) > 0
 
 
-def _edges(rings: Column, ox: Column, oy: Column) -> Column:
-    """All edges of all rings as ``struct(px, py, qx, qy)`` relative to (ox, oy)."""
+def _edges(rings: Column) -> Column:
+    """All edges of all rings as ``struct(px, py, qx, qy)``, each ring closed."""
 
     def ring_edges(r: Column) -> Column:
         successors = F.concat(F.slice(r, 2, F.size(r)), F.slice(r, 1, 1))
         return F.zip_with(
             r,
             successors,
-            lambda p, q: F.struct(
-                (p.x - ox).alias("px"),
-                (p.y - oy).alias("py"),
-                (q.x - ox).alias("qx"),
-                (q.y - oy).alias("qy"),
-            ),
+            lambda p, q: F.struct(p.x.alias("px"), p.y.alias("py"), q.x.alias("qx"), q.y.alias("qy")),
         )
 
     return F.flatten(F.transform(rings, ring_edges))
@@ -67,28 +62,33 @@ def centroid(rings: Column) -> Column:
     total area is zero the length-weighted mean of edge midpoints is used, and
     when the length is zero too, the mean of the points.  No projection and no
     antimeridian handling: the point may fall outside the polygon.
+
+    The origin travels in the accumulator, so it is computed once per shape.
     """
     o = first_point(rings)
-    ox, oy = o.x, o.y
     zero = F.lit(0.0)
     start = F.struct(
+        o.x.alias("ox"), o.y.alias("oy"),
         zero.alias("a"), zero.alias("cx"), zero.alias("cy"),
         zero.alias("l"), zero.alias("mx"), zero.alias("my"),
         zero.alias("sx"), zero.alias("sy"), F.lit(0).alias("n"),
     )
 
     def step(acc: Column, e: Column) -> Column:
-        c = e.px * e.qy - e.qx * e.py
-        length = F.hypot(e.qx - e.px, e.qy - e.py)
+        px, py = e.px - acc.ox, e.py - acc.oy
+        qx, qy = e.qx - acc.ox, e.qy - acc.oy
+        c = px * qy - qx * py
+        length = F.hypot(qx - px, qy - py)
         return F.struct(
+            acc.ox.alias("ox"), acc.oy.alias("oy"),
             (acc.a + c).alias("a"),
-            (acc.cx + c * (e.px + e.qx)).alias("cx"),
-            (acc.cy + c * (e.py + e.qy)).alias("cy"),
+            (acc.cx + c * (px + qx)).alias("cx"),
+            (acc.cy + c * (py + qy)).alias("cy"),
             (acc.l + length).alias("l"),
-            (acc.mx + length * (e.px + e.qx) / F.lit(2.0)).alias("mx"),
-            (acc.my + length * (e.py + e.qy) / F.lit(2.0)).alias("my"),
-            (acc.sx + e.px).alias("sx"),
-            (acc.sy + e.py).alias("sy"),
+            (acc.mx + length * (px + qx) / F.lit(2.0)).alias("mx"),
+            (acc.my + length * (py + qy) / F.lit(2.0)).alias("my"),
+            (acc.sx + px).alias("sx"),
+            (acc.sy + py).alias("sy"),
             (acc.n + F.lit(1)).alias("n"),
         )
 
@@ -105,9 +105,9 @@ def centroid(rings: Column) -> Column:
             .when(by_length, acc.my / acc.l)
             .when(acc.n > 0, acc.sy / acc.n)
         )
-        return F.struct((x + ox).alias("x"), (y + oy).alias("y"))
+        return F.struct((x + acc.ox).alias("x"), (y + acc.oy).alias("y"))
 
-    return F.aggregate(_edges(rings, ox, oy), start, step, finish)
+    return F.aggregate(_edges(rings), start, step, finish)
 
 
 def geojson_point(x: Column, y: Column) -> Column:
@@ -118,9 +118,14 @@ def geojson_point(x: Column, y: Column) -> Column:
 def total_signed_area(rings: Column) -> Column:
     """Sum of the rings' signed shoelace areas (clockwise negative), degrees squared."""
     o = first_point(rings)
-    edges = _edges(rings, o.x, o.y)
-    twice = F.aggregate(edges, F.lit(0.0), lambda acc, e: acc + (e.px * e.qy - e.qx * e.py))
-    return twice / F.lit(2.0)
+    start = F.struct(o.x.alias("ox"), o.y.alias("oy"), F.lit(0.0).alias("a"))
+
+    def step(acc: Column, e: Column) -> Column:
+        px, py = e.px - acc.ox, e.py - acc.oy
+        qx, qy = e.qx - acc.ox, e.qy - acc.oy
+        return F.struct(acc.ox.alias("ox"), acc.oy.alias("oy"), (acc.a + (px * qy - qx * py)).alias("a"))
+
+    return F.aggregate(_edges(rings), start, step, lambda acc: acc.a / F.lit(2.0))
 
 
 def ring_signed_area(ring: Column) -> Column:
@@ -136,25 +141,42 @@ def ring_signed_area(ring: Column) -> Column:
 def point_in_polygon(rings: Column, x: Column, y: Column) -> Column:
     """True if (x, y) lies inside under the even-odd rule, or on any ring's boundary."""
     o = first_point(rings)
-    ox, oy = o.x, o.y
-    px, py = x - ox, y - oy
-    start = F.struct(F.lit(False).alias("inside"), F.lit(False).alias("edge"))
+    start = F.struct(
+        o.x.alias("ox"), o.y.alias("oy"), (x - o.x).alias("tx"), (y - o.y).alias("ty"),
+        F.lit(False).alias("inside"), F.lit(False).alias("edge"),
+    )
 
     def step(acc: Column, e: Column) -> Column:
-        straddles = (e.py > py) != (e.qy > py)
-        x_cross = F.when(
-            straddles, (e.qx - e.px) * (py - e.py) / (e.qy - e.py) + e.px
-        )
-        crosses = straddles & (px < x_cross)
-        cross = (e.qx - e.px) * (py - e.py) - (e.qy - e.py) * (px - e.px)
+        px, py = e.px - acc.ox, e.py - acc.oy
+        qx, qy = e.qx - acc.ox, e.qy - acc.oy
+        tx, ty = acc.tx, acc.ty
+        straddles = (py > ty) != (qy > ty)
+        x_cross = F.when(straddles, (qx - px) * (ty - py) / (qy - py) + px)
+        crosses = F.coalesce(straddles & (tx < x_cross), F.lit(False))
+        cross = (qx - px) * (ty - py) - (qy - py) * (tx - px)
         on_edge = (
             (cross == F.lit(0.0))
-            & (px >= F.least(e.px, e.qx)) & (px <= F.greatest(e.px, e.qx))
-            & (py >= F.least(e.py, e.qy)) & (py <= F.greatest(e.py, e.qy))
+            & (tx >= F.least(px, qx)) & (tx <= F.greatest(px, qx))
+            & (ty >= F.least(py, qy)) & (ty <= F.greatest(py, qy))
         )
         return F.struct(
-            (acc.inside != F.coalesce(crosses, F.lit(False))).alias("inside"),
+            acc.ox.alias("ox"), acc.oy.alias("oy"), tx.alias("tx"), ty.alias("ty"),
+            (acc.inside != crosses).alias("inside"),
             (acc.edge | on_edge).alias("edge"),
         )
 
-    return F.aggregate(_edges(rings, ox, oy), start, step, lambda acc: acc.inside | acc.edge)
+    return F.aggregate(_edges(rings), start, step, lambda acc: acc.inside | acc.edge)
+
+
+def centroid_containment(rings: Column) -> Column:
+    """``struct<x, y, inside>``: the centroid and whether it lies in the polygon.
+
+    One expression, so that a filter on ``inside`` does not recompute the
+    centroid once per coordinate.
+    """
+    c = centroid(rings)
+    return F.aggregate(
+        F.array(c),
+        F.struct(F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"), F.lit(None).cast("boolean").alias("inside")),
+        lambda acc, p: F.struct(p.x.alias("x"), p.y.alias("y"), point_in_polygon(rings, p.x, p.y).alias("inside")),
+    )
