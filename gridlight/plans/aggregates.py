@@ -174,3 +174,38 @@ def approx_distinct_cells(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("fragments"), F.approx_count_distinct("nl_obs", rsd).alias("_cells")
     )
     return agg.select("nl_part", "fragments", F.least(F.col("_cells"), F.col("fragments")).alias("cells"))
+
+
+def _reference_sql():
+    from gridlight.plans import sql_views as v
+    from gridlight.plans.etl import LIGHT_POPULATION_DOCUMENTS_SQL
+
+    unpivot = " UNION ALL ".join(f"SELECT nl_part, '{r}' AS ratio, {r} AS value FROM docs" for r in RATIO_COLUMNS)
+    docs = f"WITH docs AS ({LIGHT_POPULATION_DOCUMENTS_SQL}),\nlong AS ({unpivot})"
+    years = " UNION ALL ".join(
+        f"SELECT part, {y} AS year, \"{pop_column(p, 'sum')}\" AS v FROM pop" for y, p in CENSUS_YEARS
+    )
+    finite = "value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)"
+    return {
+        "NONFINITE_RATIO_COUNTS_SQL": f"""{docs}
+SELECT ratio, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+  count(*) FILTER (WHERE isnan(value)) AS nans, count(*) FILTER (WHERE value = 'Infinity'::DOUBLE) AS pos_inf,
+  count(*) FILTER (WHERE value = '-Infinity'::DOUBLE) AS neg_inf, count(*) FILTER (WHERE {finite}) AS finite
+FROM long GROUP BY ratio""",
+        "LIGHT_GINI_BY_TILE_SQL": f"""{docs},
+f AS (SELECT nl_part, ratio, value, row_number() OVER (PARTITION BY nl_part, ratio ORDER BY value) AS r,
+        count(*) OVER (PARTITION BY nl_part, ratio) AS n FROM long WHERE {finite})
+SELECT nl_part, ratio, count(*) AS n,
+  CASE WHEN sum(value) <> 0 THEN sum((2 * r - n - 1) * value) / (count(*) * sum(value)) END AS gini
+FROM f GROUP BY ALL""",
+        "POPULATION_TILE_TOTALS_SQL": f"""WITH {v.POP_CELLS_SQL},
+y AS ({years})
+SELECT part, year, count(v) AS cells, sum(v) AS population, count(*) FILTER (WHERE v = 0) AS empty_cells
+FROM y GROUP BY ALL""",
+    }
+
+
+_SQL = _reference_sql()
+NONFINITE_RATIO_COUNTS_SQL = _SQL["NONFINITE_RATIO_COUNTS_SQL"]
+LIGHT_GINI_BY_TILE_SQL = _SQL["LIGHT_GINI_BY_TILE_SQL"]
+POPULATION_TILE_TOTALS_SQL = _SQL["POPULATION_TILE_TOTALS_SQL"]

@@ -202,3 +202,39 @@ def document_sink(spark: SparkSession, tables_dir: str, target: str | None = Non
     target = common.output_location(spark, "document_sink", target)
     write_documents(docs, target, fmt)
     return read_documents(spark, target, docs.schema, fmt)
+
+
+# Reference SQL (DuckDB) for the steps above, over the decoded input tables.
+def _reference_sql():
+    from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
+    from gridlight.plans import sql_views as v
+
+    light_cols = ", ".join(f'"{m}"' for m in LIGHT_MEASURES)
+    pop_cols = ", ".join(f'"{m}"' for m in POP_MEASURES)
+    polygon = "NOT deleted AND shape_type IN (5, 15, 25)"
+    overlay = f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')"
+    return {
+        "CSV_TILES_SCAN_SQL": f"WITH {v.LIGHT_CELLS_SQL}\nSELECT obs, {light_cols}, part FROM light",
+        "UNION_TILES_SQL": f"WITH {v.POP_CELLS_SQL}\nSELECT obs, {pop_cols}, part FROM pop",
+        "FRAGMENT_SCAN_SQL": f"WITH {v.TYPED_FRAGMENTS_SQL}\nSELECT nl_obs, pop_area, pop_part, int_area, nl_area, nl_part, "
+        "{'type': 'Point', 'coordinates': [x, y]} AS geometry, pop_obs FROM frag",
+        "POLYGON_CENTROID_SQL": f"WITH {v.CENTROID_RECORDS_SQL}\nSELECT src_file, record_no, x, y FROM centroids WHERE {overlay}",
+        "POLYGON_FILTER_SQL": f"SELECT src_file, record_no, shape_type FROM fragments WHERE {polygon} AND {overlay}",
+        "COERCE_ID_SQL": f"SELECT src_file, record_no, {v._id('nl_obs')} AS nl_obs, {v._id('nl_part')} AS nl_part, "
+        f"{v._id('pop_obs')} AS pop_obs, {v._id('pop_part')} AS pop_part FROM fragments WHERE {polygon} AND {overlay}",
+        "COERCE_MEASURE_SQL": f"SELECT src_file, record_no, {v._measure('int_area')} AS int_area, "
+        f"{v._measure('nl_area')} AS nl_area, {v._measure('pop_area')} AS pop_area FROM fragments WHERE {polygon} AND {overlay}",
+        "TILE_ID_FROM_PATH_SQL": "SELECT path, CAST(regexp_extract(path, '(\\d+)\\.csv$', 1) AS BIGINT) AS part FROM folder_files "
+        f"WHERE regexp_full_match(path, '({v.LIGHT}|{v.POP})/[^/]+\\.csv')",
+    }
+
+
+_SQL = _reference_sql()
+CSV_TILES_SCAN_SQL = _SQL["CSV_TILES_SCAN_SQL"]
+UNION_TILES_SQL = _SQL["UNION_TILES_SQL"]
+FRAGMENT_SCAN_SQL = _SQL["FRAGMENT_SCAN_SQL"]
+POLYGON_CENTROID_SQL = _SQL["POLYGON_CENTROID_SQL"]
+POLYGON_FILTER_SQL = _SQL["POLYGON_FILTER_SQL"]
+COERCE_ID_SQL = _SQL["COERCE_ID_SQL"]
+COERCE_MEASURE_SQL = _SQL["COERCE_MEASURE_SQL"]
+TILE_ID_FROM_PATH_SQL = _SQL["TILE_ID_FROM_PATH_SQL"]

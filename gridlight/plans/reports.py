@@ -321,3 +321,61 @@ def csv_tile_validation(spark: SparkSession, tables_dir: str, output: str | None
         csv_tiles.parse_cells(valid, columns, folder_label=name).write.mode("errorifexists").partitionBy("part").parquet(f"{out}/{name}")
     failures.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.schema(failures.schema).parquet(f"{out}/quarantine").select("src_file", "line_no", "reason")
+
+
+def _reference_sql():
+    from gridlight.plans import sql_views as v
+
+    return {
+        "UNMATCHED_FRAGMENTS_SQL": f"""WITH {v.TYPED_FRAGMENTS_SQL},
+{v.LIGHT_CELLS_SQL},
+{v.POP_CELLS_SQL}
+SELECT src_file, record_no,
+  CASE WHEN nl_obs IS NULL OR nl_part IS NULL OR pop_obs IS NULL OR pop_part IS NULL THEN 'null_id'
+       WHEN NOT EXISTS (SELECT 1 FROM pop p WHERE p.obs = f.pop_obs AND p.part = f.pop_part) THEN 'no_population_cell'
+       WHEN NOT EXISTS (SELECT 1 FROM light n WHERE n.obs = f.nl_obs AND n.part = f.nl_part) THEN 'no_light_cell'
+  END AS reason
+FROM frag f WHERE reason IS NOT NULL""",
+        "DUPLICATE_CELL_KEYS_SQL": f"""WITH {v.LIGHT_CELLS_SQL},
+{v.POP_CELLS_SQL}
+SELECT source, part, obs, count(*) AS lines FROM (
+  SELECT 'light' AS source, part, obs FROM light UNION ALL SELECT 'pop', part, obs FROM pop)
+WHERE obs IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""",
+        "FRAGMENT_AREA_CLOSURE_SQL": f"""WITH {v.TYPED_FRAGMENTS_SQL}
+SELECT nl_part, nl_obs, count(*) AS fragments, sum(int_area) AS covered, max(nl_area) AS cell_area,
+  sum(int_area) / max(nl_area) AS share
+FROM frag WHERE nl_part IS NOT NULL AND nl_obs IS NOT NULL GROUP BY ALL""",
+        "TILE_COVERAGE_SQL": f"""WITH {v.TYPED_FRAGMENTS_SQL},
+{v.LIGHT_CELLS_SQL},
+s AS (SELECT DISTINCT part, obs FROM light WHERE obs IS NOT NULL),
+u AS (SELECT CAST(nl_part AS BIGINT) AS part, nl_obs AS obs, count(*) AS n FROM frag
+      WHERE nl_part IS NOT NULL AND nl_obs IS NOT NULL GROUP BY ALL)
+SELECT coalesce(s.part, u.part) AS part, count(s.obs) AS stat_cells, count(u.obs) AS used_cells,
+  count(CASE WHEN s.obs IS NOT NULL AND u.obs IS NOT NULL THEN 1 END) AS matched_cells,
+  coalesce(sum(u.n), 0)::BIGINT AS fragments,
+  coalesce(sum(CASE WHEN s.obs IS NOT NULL THEN u.n END), 0)::BIGINT AS matched_fragments
+FROM s FULL JOIN u ON s.part = u.part AND s.obs = u.obs GROUP BY 1""",
+        "CSV_HEADER_VARIANTS_SQL": f"""SELECT source, header, count(*) AS files FROM (
+  SELECT 'light' AS source, regexp_replace(line, '\\r$', '') AS header FROM light_lines
+  WHERE line_no = 1 AND regexp_full_match(src_file, '{v.LIGHT}/[^/]+\\.csv')
+  UNION ALL
+  SELECT 'pop', regexp_replace(line, '\\r$', '') FROM pop_lines
+  WHERE line_no = 1 AND regexp_full_match(src_file, '{v.POP}/[^/]+\\.csv'))
+GROUP BY ALL""",
+        "STRAY_INPUT_FILES_SQL": f"""SELECT path, folder FROM (
+  SELECT path, CASE WHEN starts_with(path, '{v.OVERLAY}/') THEN '{v.OVERLAY}'
+    WHEN starts_with(path, '{v.LIGHT}/') THEN '{v.LIGHT}' WHEN starts_with(path, '{v.POP}/') THEN '{v.POP}' END AS folder
+  FROM folder_files)
+WHERE folder IS NOT NULL AND NOT (
+  (folder = '{v.OVERLAY}' AND regexp_full_match(path, '{v.OVERLAY}/[^/]+\\.(shp|shx|dbf|prj|cpg)'))
+  OR (folder <> '{v.OVERLAY}' AND regexp_full_match(path, folder || '/[^/]+\\.csv')))""",
+    }
+
+
+_SQL = _reference_sql()
+UNMATCHED_FRAGMENTS_SQL = _SQL["UNMATCHED_FRAGMENTS_SQL"]
+DUPLICATE_CELL_KEYS_SQL = _SQL["DUPLICATE_CELL_KEYS_SQL"]
+FRAGMENT_AREA_CLOSURE_SQL = _SQL["FRAGMENT_AREA_CLOSURE_SQL"]
+TILE_COVERAGE_SQL = _SQL["TILE_COVERAGE_SQL"]
+CSV_HEADER_VARIANTS_SQL = _SQL["CSV_HEADER_VARIANTS_SQL"]
+STRAY_INPUT_FILES_SQL = _SQL["STRAY_INPUT_FILES_SQL"]
