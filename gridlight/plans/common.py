@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlight.session import checkpoint_dir
 from gridlight.sources import csv_tiles, features
-from gridlight.sources.files import is_direct_child, tile_manifest
+from gridlight.sources.files import is_direct_child
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
 
 
@@ -40,12 +40,21 @@ def fragments(tables: InputTables, compat: bool = False) -> DataFrame:
 
 
 def check_input_folders(tables: InputTables) -> None:
-    """List the three input folders and fail, naming the folder, if one has no input file."""
-    listing = tables.folder_files()
+    """List the three input folders and fail, naming the folder, if one has no input file.
+
+    One aggregation over the listing counts the input files of all three.
+    """
     lay = tables.layout
-    tile_manifest(listing, lay.overlay, r".+\.shp$")
-    tile_manifest(listing, lay.light, r".+\.csv$")
-    tile_manifest(listing, lay.pop, r".+\.csv$")
+    path = F.col("path")
+    wanted = {
+        lay.overlay: is_direct_child(path, lay.overlay) & path.endswith(".shp"),
+        lay.light: is_direct_child(path, lay.light) & path.endswith(".csv"),
+        lay.pop: is_direct_child(path, lay.pop) & path.endswith(".csv"),
+    }
+    counts = tables.folder_files().agg(*[F.count_if(c).alias(f"n{i}") for i, c in enumerate(wanted.values())]).first()
+    for i, folder in enumerate(wanted):
+        if counts[f"n{i}"] == 0:
+            raise ValueError(f"no input file in folder {folder}")
 
 
 def open_tables(spark: SparkSession, tables_dir: str, layout: InputLayout = DEFAULT_LAYOUT) -> InputTables:

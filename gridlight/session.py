@@ -22,6 +22,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def checked_broadcast(df: DataFrame, empty_message: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Like ``bounded_broadcast`` but raise ``ValueError(empty_message)`` if ``df`` is empty.
+
+    One counting job serves both checks.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n == 0:
+        raise ValueError(empty_message)
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def require_rows(df: DataFrame, message: str) -> None:
     """Raise ``ValueError(message)`` if ``df`` is empty (reads one row at most)."""
     if not df.take(1):

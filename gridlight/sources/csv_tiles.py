@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
-from gridlight.session import bounded_broadcast, require_rows
+from gridlight.session import checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
 
 LIGHT_COLUMNS: tuple[tuple[str, str], ...] = (("obs", "int"),) + tuple((c, "double") for c in LIGHT_MEASURES)
@@ -86,11 +86,13 @@ def parse_cells(
     positional union of the files would.
     """
     header_lines = lines.where(F.col("line_no") == 1)
-    require_rows(header_lines, f"no input CSV file in {folder_label or 'the given lines'}")
+    empty = f"no input CSV file in {folder_label or 'the given lines'}"
     data = lines.where(F.col("line_no") > 1)
     names = [n for n, _ in columns]
     if positional:
         first = header_lines.orderBy("src_file").select(strip_cr(F.col("line")).alias("h")).first()
+        if first is None:
+            raise ValueError(empty)
         header = first["h"].split(",")
         pos = {n: header.index(n) + 1 for n in names if n in header}
         fielded = data.select(
@@ -112,7 +114,7 @@ def parse_cells(
         *[F.array_position(header, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)],
     )
     fielded = data.select(F.col("src_file"), split_fields(F.col("line")).alias("_f")).join(
-        bounded_broadcast(files), "src_file"
+        checked_broadcast(files, empty), "src_file"
     )
     values = [
         F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_f"), F.col(f"_p{i}")))

@@ -37,6 +37,20 @@ class InputLayout:
 DEFAULT_LAYOUT = InputLayout()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A table stored as one large row group scans as a single task, and the
+    per-row work after it (centroids, CSV parsing) would run on one core.  Such
+    a scan is spread round-robin; a scan that already has enough splits, as any
+    large input does, is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class InputTables:
     """Lazy access to the decoded input tables of one directory."""
 
@@ -46,7 +60,7 @@ class InputTables:
         self.layout = layout
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return spread(self.spark.read.parquet(f"{self.root}/{name}.parquet"))
 
     def fragments(self) -> DataFrame:
         return self.table("fragments")
