@@ -209,3 +209,46 @@ _SQL = _reference_sql()
 NONFINITE_RATIO_COUNTS_SQL = _SQL["NONFINITE_RATIO_COUNTS_SQL"]
 LIGHT_GINI_BY_TILE_SQL = _SQL["LIGHT_GINI_BY_TILE_SQL"]
 POPULATION_TILE_TOTALS_SQL = _SQL["POPULATION_TILE_TOTALS_SQL"]
+
+
+def _more_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    years = " UNION ALL ".join(
+        f"SELECT part, '{s}' AS satellite, {y} AS year, \"{light_column(s, y, 'sum')}\" AS s, "
+        f"\"{light_column(s, y, 'mean')}\" AS m FROM light" for s, y in satellite_years()
+    )
+    pairs = " UNION ALL ".join(
+        f"SELECT part, {y} AS year, '{a}' AS sat_a, '{b}' AS sat_b, \"{light_column(a, y, 'sum')}\" AS a, "
+        f"\"{light_column(b, y, 'sum')}\" AS b FROM light" for a, b, ys in SATELLITE_PAIRS for y in ys
+    )
+    specs = " UNION ALL ".join(
+        f"SELECT nl_part, '{out}' AS ratio, (\"{lc}\" * int_area) / nl_area AS l, (\"{pc}\" * int_area) / pop_area AS p FROM j"
+        for out, lc, pc in RATIO_SPECS
+    )
+    return {
+        "LIGHT_TILE_YEAR_TOTALS_SQL": f"""WITH {v.LIGHT_CELLS_SQL},
+y AS ({years})
+SELECT part, satellite, year, count(s) AS cells, coalesce(sum(s), 0.0) AS light_sum, avg(m) AS mean_dn FROM y GROUP BY ALL""",
+        "SATELLITE_PAIR_DIFFERENCES_SQL": f"""WITH {v.LIGHT_CELLS_SQL},
+y AS ({pairs}),
+g AS (SELECT part, year, sat_a, sat_b, count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) AS cells,
+  coalesce(sum(a) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL), 0.0) AS sum_a,
+  coalesce(sum(b) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL), 0.0) AS sum_b FROM y GROUP BY ALL)
+SELECT part, year, sat_a, sat_b, cells, sum_a, sum_b, sum_b - sum_a AS diff,
+  CASE WHEN sum_a <> 0 THEN sum_b / sum_a END AS ratio FROM g""",
+        "LIGHT_PER_CAPITA_BY_TILE_SQL": f"""{v.ALL_VIEWS_SQL},
+j AS (SELECT f.nl_part, f.int_area, f.nl_area, f.pop_area, p.* EXCLUDE (obs, part), n.* EXCLUDE (obs, part)
+      FROM frag f JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part
+      JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part),
+s AS ({specs})
+SELECT nl_part, ratio, count(*) AS rows, sum(l) AS light, sum(p) AS people,
+  CASE WHEN sum(p) <> 0 THEN sum(l) / sum(p) END AS per_capita
+FROM s WHERE NOT isnan(l) AND NOT isinf(l) AND NOT isnan(p) AND NOT isinf(p) GROUP BY ALL""",
+    }
+
+
+_SQL = _more_reference_sql()
+LIGHT_TILE_YEAR_TOTALS_SQL = _SQL["LIGHT_TILE_YEAR_TOTALS_SQL"]
+SATELLITE_PAIR_DIFFERENCES_SQL = _SQL["SATELLITE_PAIR_DIFFERENCES_SQL"]
+LIGHT_PER_CAPITA_BY_TILE_SQL = _SQL["LIGHT_PER_CAPITA_BY_TILE_SQL"]

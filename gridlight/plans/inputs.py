@@ -238,3 +238,33 @@ POLYGON_FILTER_SQL = _SQL["POLYGON_FILTER_SQL"]
 COERCE_ID_SQL = _SQL["COERCE_ID_SQL"]
 COERCE_MEASURE_SQL = _SQL["COERCE_MEASURE_SQL"]
 TILE_ID_FROM_PATH_SQL = _SQL["TILE_ID_FROM_PATH_SQL"]
+
+
+def _more_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    polygon = "NOT deleted AND shape_type IN (5, 15, 25)"
+    overlay = f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')"
+    return {
+        "TILE_MANIFEST_SQL": f"SELECT path FROM folder_files WHERE regexp_full_match(path, '{v.LIGHT}/[^/]+') "
+        "AND regexp_full_match(path, '.+\\.csv')",
+        "DROP_BY_PATTERN_SQL": f"WITH {v.LIGHT_CELLS_SQL}\nSELECT obs, part FROM light",
+        "FRAGMENT_PROJECTION_SQL": f"SELECT src_file, record_no, {v._id('nl_obs')} AS nl_obs, {v._measure('pop_area')} AS pop_area, "
+        f"{v._id('pop_part')} AS pop_part, {v._measure('int_area')} AS int_area, {v._measure('nl_area')} AS nl_area, "
+        f"{v._id('nl_part')} AS nl_part, {v._id('pop_obs')} AS pop_obs FROM fragments WHERE {polygon} AND {overlay}",
+        "AREA_WEIGHTED_RATIO_SQL": f"""{v.ALL_VIEWS_SQL}
+SELECT f.int_area, f.nl_area, f.pop_area, n."F101992_sum" AS light, p."90ag_sum" AS pop,
+  ((((n."F101992_sum" * f.int_area) / f.nl_area) / p."90ag_sum") * f.int_area) / f.pop_area AS ratio
+FROM frag f JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part
+JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part""",
+        "GEOJSON_POINT_SQL": f"WITH {v.CENTROID_RECORDS_SQL}\nSELECT src_file, record_no, "
+        "{'type': 'Point', 'coordinates': [x, y]} AS geometry FROM centroids WHERE " + overlay,
+    }
+
+
+_SQL = _more_reference_sql()
+TILE_MANIFEST_SQL = _SQL["TILE_MANIFEST_SQL"]
+DROP_BY_PATTERN_SQL = _SQL["DROP_BY_PATTERN_SQL"]
+FRAGMENT_PROJECTION_SQL = _SQL["FRAGMENT_PROJECTION_SQL"]
+AREA_WEIGHTED_RATIO_SQL = _SQL["AREA_WEIGHTED_RATIO_SQL"]
+GEOJSON_POINT_SQL = _SQL["GEOJSON_POINT_SQL"]

@@ -379,3 +379,54 @@ FRAGMENT_AREA_CLOSURE_SQL = _SQL["FRAGMENT_AREA_CLOSURE_SQL"]
 TILE_COVERAGE_SQL = _SQL["TILE_COVERAGE_SQL"]
 CSV_HEADER_VARIANTS_SQL = _SQL["CSV_HEADER_VARIANTS_SQL"]
 STRAY_INPUT_FILES_SQL = _SQL["STRAY_INPUT_FILES_SQL"]
+
+
+def _more_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    attrs = "nl_obs, pop_area, pop_part, int_area, nl_area, nl_part, pop_obs, FID_light, FID_pop, Shape_Leng, Shape_Area"
+    overlay = f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')"
+    dtype = ("CASE WHEN field_type = 'F' OR (field_type = 'N' AND decimals > 0) THEN 'double' "
+             "WHEN field_type = 'N' AND width < 10 THEN 'int' WHEN field_type = 'N' THEN 'long' ELSE 'string' END")
+    fields = ("nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_part", "pop_obs")
+    layout = " || ',' || ".join(f"coalesce(max(ty) FILTER (WHERE field_name = '{n}'), 'absent')" for n in fields)
+    checks = []
+    for n in ("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "nl_area", "pop_area"):
+        blank = f"({n} IS NULL OR trim({n}) = '')"
+        typed = v._id(n) if n.endswith(("obs", "part")) else f"TRY_CAST(trim({n}) AS DOUBLE)"
+        checks.append(f"SELECT src_file, '{n}' AS field, {blank} AS blank, (NOT {blank} AND {typed} IS NULL) AS invalid FROM centroids WHERE {overlay}")
+    return {
+        "DUPLICATE_FRAGMENTS_SQL": f"""WITH {v.CENTROID_RECORDS_SQL}
+SELECT src_file, min(record_no) AS first_record, count(*) AS copies FROM centroids WHERE {overlay}
+GROUP BY src_file, shape_type, rings, {attrs} HAVING count(*) >= 2""",
+        "DBF_LAYOUT_VARIANTS_SQL": f"""WITH t AS (SELECT src_file, field_name, {dtype} AS ty FROM dbf_fields),
+f AS (SELECT src_file, {layout} AS layout FROM t GROUP BY src_file)
+SELECT layout, count(*) AS files FROM f GROUP BY layout""",
+        "COERCION_REPORT_SQL": f"""WITH {v.CENTROID_RECORDS_SQL},
+c AS ({' UNION ALL '.join(checks)})
+SELECT src_file, field, count(*) AS records, count(*) FILTER (WHERE blank) AS blank,
+  count(*) FILTER (WHERE invalid) AS invalid FROM c GROUP BY ALL""",
+        "UNUSED_CELLS_SQL": f"""WITH {v.TYPED_FRAGMENTS_SQL},
+{v.LIGHT_CELLS_SQL},
+{v.POP_CELLS_SQL},
+cells AS (SELECT 'light' AS source, part, obs FROM light UNION ALL SELECT 'pop', part, obs FROM pop),
+refs AS (SELECT 'light' AS source, nl_part AS part, nl_obs AS obs FROM frag UNION ALL SELECT 'pop', pop_part, pop_obs FROM frag)
+SELECT source, part, obs, count(*) AS lines FROM cells c WHERE obs IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM refs r WHERE r.source = c.source AND r.part = c.part AND r.obs = c.obs)
+GROUP BY ALL""",
+        "LATE_TILE_DELIVERIES_SQL": f"""WITH files AS (
+  SELECT path, CASE WHEN regexp_full_match(path, '{v.LIGHT}/[^/]+\\.csv') THEN 'light'
+    WHEN regexp_full_match(path, '{v.POP}/[^/]+\\.csv') THEN 'pop' END AS source, modified FROM folder_files),
+n AS (SELECT src_file AS path, count(*) AS lines FROM (SELECT src_file, line_no FROM light_lines UNION ALL SELECT src_file, line_no FROM pop_lines)
+      WHERE line_no > 1 GROUP BY 1)
+SELECT path, source, CAST(regexp_extract(path, '(\\d+)\\.csv$', 1) AS BIGINT) AS part, modified, coalesce(lines, 0) AS lines
+FROM files LEFT JOIN n USING (path) WHERE source IS NOT NULL AND modified > TIMESTAMP '2017-05-01 00:00:00'""",
+    }
+
+
+_SQL = _more_reference_sql()
+DUPLICATE_FRAGMENTS_SQL = _SQL["DUPLICATE_FRAGMENTS_SQL"]
+DBF_LAYOUT_VARIANTS_SQL = _SQL["DBF_LAYOUT_VARIANTS_SQL"]
+COERCION_REPORT_SQL = _SQL["COERCION_REPORT_SQL"]
+UNUSED_CELLS_SQL = _SQL["UNUSED_CELLS_SQL"]
+LATE_TILE_DELIVERIES_SQL = _SQL["LATE_TILE_DELIVERIES_SQL"]

@@ -58,10 +58,44 @@ def multiset(rows, digits=9):
     return Counter(norm(tuple(r), digits) for r in rows)
 
 
+def _flat(v):
+    if isinstance(v, dict):
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
+        out = []
+        for x in v:
+            out.extend(_flat(x))
+        return out
+    return [v]
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def _key_part(v):
+    if v is None:
+        return (0, 0, 0.0, "")
+    if isinstance(v, float):
+        return (1, 0, 0.0, "") if math.isnan(v) else (1, 1, v, "")
+    if isinstance(v, (int, bool)):
+        return (1, 1, float(v), "")
+    return (2, 0, 0.0, str(v))
+
+
+def _sort_key(row):
+    return tuple(_key_part(v) for v in row)
+
+
 def assert_same_rows(spark_rows, duck_rows, digits=9):
-    a, b = multiset(spark_rows, digits), multiset(duck_rows, digits)
-    missing, extra = b - a, a - b
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
-    )
+    """Equal as multisets, doubles compared to a relative tolerance of 10**-digits."""
+    rel = 10.0 ** -digits
+    a = sorted((_flat(tuple(r)) for r in spark_rows), key=_sort_key)
+    b = sorted((_flat(tuple(r)) for r in duck_rows), key=_sort_key)
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
+    bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"

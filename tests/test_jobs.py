@@ -26,6 +26,19 @@ CASES = [
     ("nonfinite_ratio_counts", aggregates.nonfinite_ratio_counts, aggregates.NONFINITE_RATIO_COUNTS_SQL),
     ("light_gini_by_tile", aggregates.light_gini_by_tile, aggregates.LIGHT_GINI_BY_TILE_SQL),
     ("population_tile_totals", aggregates.population_tile_totals, aggregates.POPULATION_TILE_TOTALS_SQL),
+    ("duplicate_fragments", reports.duplicate_fragments, reports.DUPLICATE_FRAGMENTS_SQL),
+    ("dbf_layout_variants", reports.dbf_layout_variants, reports.DBF_LAYOUT_VARIANTS_SQL),
+    ("coercion_report", reports.coercion_report, reports.COERCION_REPORT_SQL),
+    ("unused_cells", reports.unused_cells, reports.UNUSED_CELLS_SQL),
+    ("late_tile_deliveries", reports.late_tile_deliveries, reports.LATE_TILE_DELIVERIES_SQL),
+    ("light_tile_year_totals", aggregates.light_tile_year_totals, aggregates.LIGHT_TILE_YEAR_TOTALS_SQL),
+    ("satellite_pair_differences", aggregates.satellite_pair_differences, aggregates.SATELLITE_PAIR_DIFFERENCES_SQL),
+    ("light_per_capita_by_tile", aggregates.light_per_capita_by_tile, aggregates.LIGHT_PER_CAPITA_BY_TILE_SQL),
+    ("tile_manifest", inputs.tile_manifest, inputs.TILE_MANIFEST_SQL),
+    ("drop_by_pattern", inputs.drop_light_measures, inputs.DROP_BY_PATTERN_SQL),
+    ("fragment_projection", inputs.fragment_projection, inputs.FRAGMENT_PROJECTION_SQL),
+    ("area_weighted_ratio", inputs.area_weighted_ratio_rows, inputs.AREA_WEIGHTED_RATIO_SQL),
+    ("geojson_point", inputs.geojson_point_records, inputs.GEOJSON_POINT_SQL),
 ]
 
 
