@@ -38,11 +38,12 @@ def stamp_lines(lines: DataFrame, position: int = 6) -> DataFrame:
 def write_stamped(stamped: DataFrame, out: str) -> None:
     """Write stamped lines as text, one folder per tile id, lines in file order.
 
-    Lines are grouped by file (a tile file is bounded by its grid) and sorted
-    by line number within each task, so each output file keeps line order.
+    Lines are range-partitioned on (file, line number) and sorted within each
+    task: a large file spreads over several tasks, and its part files, taken in
+    name order, hold its lines in order.
     """
     (
-        stamped.repartition("src_file")
+        stamped.repartitionByRange("src_file", "line_no")
         .sortWithinPartitions("src_file", "line_no")
         .select(F.col("line").alias("value"), F.col("_digits").alias("part"))
         .write.mode("errorifexists")

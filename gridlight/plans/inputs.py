@@ -190,7 +190,8 @@ def statistics_tables_write(spark: SparkSession, tables_dir: str, output: str |
     pop = common.pop_cells(t)
     light_target, pop_target = f"{out}/light_cells", f"{out}/pop_cells"
     for df, target in ((light, light_target), (pop, pop_target)):
-        df.repartition("part").write.mode("errorifexists").partitionBy("part").parquet(target)
+        # range on (part, obs): few files per tile, and a hot tile still spreads over tasks
+        df.repartitionByRange("part", "obs").write.mode("errorifexists").partitionBy("part").parquet(target)
     return spark.read.schema(light.schema).parquet(light_target).select(*light.columns)
 
 

@@ -63,3 +63,26 @@ def test_read_lines_from_real_files(spark):
     assert lines.count() == 5
     got = csv_tiles.read_cells(lines, d, COLUMNS).collect()
     assert sorted(tuple(r) for r in got) == [(0, 7.0, 11.0, 5123), (1, 6.0, 0.0, 5123), (2, 4.0, 3.0, 7)]
+
+
+def test_line_validation_reasons(spark):
+    from gridlight.plans.reports import line_failures
+
+    # made-up broken tiles for the test
+    files = {
+        "/in/t_1.csv": ["obs,a,b\r", "1,1,2\r", "2,1\r", ",1,2\r", "x,1,2\r", "3,abc,2\r", "4,,\r", "5,1,2,9"],
+        "/in/t_2.csv": ["a,b", "1,2"],
+    }
+    got = sorted(
+        (r.src_file, r.line_no, r.reason)
+        for r in line_failures(lines_df(spark, files), ("obs", "a")).collect()
+    )
+    assert got == [
+        ("/in/t_1.csv", 3, "field_count"),
+        ("/in/t_1.csv", 4, "bad_obs"),
+        ("/in/t_1.csv", 5, "bad_obs"),
+        ("/in/t_1.csv", 6, "bad_number"),
+        ("/in/t_1.csv", 8, "field_count"),
+        ("/in/t_2.csv", 1, "missing_column"),
+        ("/in/t_2.csv", 2, "bad_obs"),
+    ]
