@@ -45,3 +45,78 @@ def star_join(spark: SparkSession, fragments: DataFrame, pop: DataFrame, light:
     so concurrent jobs in one session cannot see each other's inputs.
     """
     return spark.sql(STAR_JOIN_SQL, fragments=fragments, population=pop, nightlight=light)
+
+
+# A cell key with at least this many fragment rows is joined on its own.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are handled apart (their list goes to the driver).
+MAX_HOT_KEYS = 10_000
+
+
+def skew_aware_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: list[str],
+    small_keys: list[str],
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner equi-join that splits off keys holding very many rows of ``big``.
+
+    Rows of ``big`` per key are counted with a map-side-combined aggregation.
+    Keys with at least ``hot_rows`` rows (at most ``max_hot_keys`` of them) are
+    joined against a broadcast of their ``small`` rows, whose size is checked,
+    so a hot key's rows never meet in one task.  All other keys take the usual
+    shuffle join.  The result is the same multiset as a plain inner join.
+    """
+    from pyspark.sql import functions as F
+
+    from gridlight.session import BROADCAST_MAX_ROWS
+
+    spark = big.sparkSession
+    types = [small.schema[k].dataType for k in small_keys]
+    hot_names = [f"_hot{i}" for i in range(len(big_keys))]
+    big_key_cols = [F.col(k).cast(t) for k, t in zip(big_keys, types)]
+    cond = None
+    for bk, sk, t in zip(big_keys, small_keys, types):
+        c = big[bk].cast(t) == small[sk]
+        cond = c if cond is None else cond & c
+    not_null = None
+    for c in big_key_cols:
+        nn = c.isNotNull()
+        not_null = nn if not_null is None else not_null & nn
+    hot = (
+        big.where(not_null)
+        .groupBy(*[c.alias(n) for c, n in zip(big_key_cols, hot_names)])
+        .count()
+        .where(F.col("count") >= hot_rows)
+        .select(*hot_names)
+        .limit(max_hot_keys + 1)
+        .collect()
+    )
+    if not hot or len(hot) > max_hot_keys:
+        return big.join(small, cond, "inner")
+    hot_df = spark.createDataFrame(hot, ", ".join(f"{n} {t.simpleString()}" for n, t in zip(hot_names, types)))
+    hot_match = None
+    for bk, n, t in zip(big_keys, hot_names, types):
+        c = F.col(bk).cast(t) == F.col(n)
+        hot_match = c if hot_match is None else hot_match & c
+    big_hot = big.join(F.broadcast(hot_df), hot_match, "left_semi")
+    big_cold = big.join(F.broadcast(hot_df), hot_match, "left_anti")
+    small_match = None
+    for sk, n in zip(small_keys, hot_names):
+        c = F.col(sk) == F.col(n)
+        small_match = c if small_match is None else small_match & c
+    small_hot = small.join(F.broadcast(hot_df), small_match, "left_semi")
+    if small_hot.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        return big.join(small, cond, "inner")
+    small_hot_b = F.broadcast(small_hot)
+    hot_cond = None
+    for bk, sk, t in zip(big_keys, small_keys, types):
+        c = big_hot[bk].cast(t) == small_hot_b[sk]
+        hot_cond = c if hot_cond is None else hot_cond & c
+    cold_cond = None
+    for bk, sk, t in zip(big_keys, small_keys, types):
+        c = big_cold[bk].cast(t) == small[sk]
+        cold_cond = c if cold_cond is None else cold_cond & c
+    return big_cold.join(small, cold_cond, "inner").unionByName(big_hot.join(small_hot_b, hot_cond, "inner"))

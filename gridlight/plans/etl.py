@@ -9,7 +9,8 @@ Plan shape: the overlay records are reduced to eight narrow columns (the
 centroid is computed once per record, JVM-side) before any shuffle; the CSV
 tiles are parsed with per-file header positions, and only the seven light
 sums the ratios need survive column pruning.  The two joins shuffle on the
-cell key; adaptive execution splits hot cells.
+cell key; cell keys holding very many fragments are split off and joined
+against a size-checked broadcast of their few cell rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gridlight.functions.ratios import RATIO_SPECS, add_ratios
 from gridlight.operators.columns import drop_by_pattern, drop_join_keys
-from gridlight.operators.joins import star_join
+from gridlight.operators.joins import skew_aware_join
 from gridlight.plans import common
 from gridlight.sinks.documents import read_documents, write_documents
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
@@ -34,8 +35,13 @@ def documents(
     formula: str = "as_written",
     specs=RATIO_SPECS,
 ) -> DataFrame:
-    """Fragments, population and light cells to ratio documents (lazy)."""
-    joined = star_join(spark, fragments, pop, light)
+    """Fragments, population and light cells to ratio documents (lazy).
+
+    The same rows as the SQL star join; each join splits off cell keys that
+    hold very many fragments (see ``skew_aware_join``).
+    """
+    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"]).drop("obs", "part")
+    joined = skew_aware_join(with_pop, light, ["nl_obs", "nl_part"], ["obs", "part"])
     with_ratios = add_ratios(joined, specs, formula)
     return drop_join_keys(drop_by_pattern(with_ratios, "F.+", among=light.columns))
 
