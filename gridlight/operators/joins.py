@@ -53,21 +53,53 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> dict[str, list]:
+    """Keys with at least ``hot_rows`` rows of ``big``, for several key sets in one job.
+
+    ``key_sets`` maps a name to a list of Columns.  Counting is a
+    map-side-combined aggregation; only keys over the threshold, at most
+    ``max_hot_keys`` per set, reach the driver.  A set with more hot keys than
+    that maps to an empty list: they are too many to split off, and the
+    shuffle join with adaptive skew handling takes them.
+    """
+    from pyspark.sql import functions as F
+
+    parts = []
+    for name, cols in key_sets.items():
+        keyed = big.select(*[c.cast("long").alias(f"_k{i}") for i, c in enumerate(cols)])
+        for i in range(len(cols), 2):
+            keyed = keyed.withColumn(f"_k{i}", F.lit(None).cast("long"))
+        not_null = F.col("_k0").isNotNull() & (F.col("_k1").isNotNull() if len(cols) > 1 else F.lit(True))
+        parts.append(
+            keyed.where(not_null).groupBy("_k0", "_k1").count()
+            .where(F.col("count") >= hot_rows)
+            .select(F.lit(name).alias("_set"), "_k0", "_k1")
+            .limit(max_hot_keys + 1)
+        )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    found: dict[str, list] = {name: [] for name in key_sets}
+    for r in rows.collect():
+        found[r["_set"]].append(tuple(r[f"_k{i}"] for i in range(len(key_sets[r["_set"]]))))
+    return {n: (ks if len(ks) <= max_hot_keys else []) for n, ks in found.items()}
+
+
 def skew_aware_join(
     big: DataFrame,
     small: DataFrame,
     big_keys: list[str],
     small_keys: list[str],
+    hot: list | None = None,
     hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Inner equi-join that splits off keys holding very many rows of ``big``.
 
-    Rows of ``big`` per key are counted with a map-side-combined aggregation.
-    Keys with at least ``hot_rows`` rows (at most ``max_hot_keys`` of them) are
-    joined against a broadcast of their ``small`` rows, whose size is checked,
-    so a hot key's rows never meet in one task.  All other keys take the usual
-    shuffle join.  The result is the same multiset as a plain inner join.
+    ``hot`` lists those keys (as tuples, from ``hot_keys``); when omitted they
+    are counted on ``big``.  Rows of hot keys are joined against a broadcast of
+    their ``small`` rows, whose size is checked, so a hot key's rows never meet
+    in one task.  All other keys take the usual shuffle join.  The result is
+    the same multiset as a plain inner join.
     """
     from pyspark.sql import functions as F
 
@@ -76,47 +108,34 @@ def skew_aware_join(
     spark = big.sparkSession
     types = [small.schema[k].dataType for k in small_keys]
     hot_names = [f"_hot{i}" for i in range(len(big_keys))]
-    big_key_cols = [F.col(k).cast(t) for k, t in zip(big_keys, types)]
-    cond = None
-    for bk, sk, t in zip(big_keys, small_keys, types):
-        c = big[bk].cast(t) == small[sk]
-        cond = c if cond is None else cond & c
-    not_null = None
-    for c in big_key_cols:
-        nn = c.isNotNull()
-        not_null = nn if not_null is None else not_null & nn
-    hot = (
-        big.where(not_null)
-        .groupBy(*[c.alias(n) for c, n in zip(big_key_cols, hot_names)])
-        .count()
-        .where(F.col("count") >= hot_rows)
-        .select(*hot_names)
-        .limit(max_hot_keys + 1)
-        .collect()
+
+    def on(left: DataFrame, right: DataFrame):
+        cond = None
+        for bk, sk, t in zip(big_keys, small_keys, types):
+            c = left[bk].cast(t) == right[sk]
+            cond = c if cond is None else cond & c
+        return cond
+
+    if hot is None:
+        hot = hot_keys(big, {"k": [F.col(k) for k in big_keys]}, hot_rows)["k"]
+    if not hot:
+        return big.join(small, on(big, small), "inner")
+    hot_df = F.broadcast(
+        spark.createDataFrame([tuple(h) for h in hot], ", ".join(f"{n} {t.simpleString()}" for n, t in zip(hot_names, types)))
     )
-    if not hot or len(hot) > max_hot_keys:
-        return big.join(small, cond, "inner")
-    hot_df = spark.createDataFrame(hot, ", ".join(f"{n} {t.simpleString()}" for n, t in zip(hot_names, types)))
-    hot_match = None
-    for bk, n, t in zip(big_keys, hot_names, types):
-        c = F.col(bk).cast(t) == F.col(n)
-        hot_match = c if hot_match is None else hot_match & c
-    big_hot = big.join(F.broadcast(hot_df), hot_match, "left_semi")
-    big_cold = big.join(F.broadcast(hot_df), hot_match, "left_anti")
+    big_match = None
     small_match = None
-    for sk, n in zip(small_keys, hot_names):
-        c = F.col(sk) == F.col(n)
-        small_match = c if small_match is None else small_match & c
-    small_hot = small.join(F.broadcast(hot_df), small_match, "left_semi")
+    for bk, sk, n, t in zip(big_keys, small_keys, hot_names, types):
+        b = F.col(bk).cast(t) == F.col(n)
+        s_ = F.col(sk) == F.col(n)
+        big_match = b if big_match is None else big_match & b
+        small_match = s_ if small_match is None else small_match & s_
+    small_hot = small.join(hot_df, small_match, "left_semi")
     if small_hot.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        return big.join(small, cond, "inner")
+        return big.join(small, on(big, small), "inner")
+    big_hot = big.join(hot_df, big_match, "left_semi")
+    big_cold = big.join(hot_df, big_match, "left_anti")
     small_hot_b = F.broadcast(small_hot)
-    hot_cond = None
-    for bk, sk, t in zip(big_keys, small_keys, types):
-        c = big_hot[bk].cast(t) == small_hot_b[sk]
-        hot_cond = c if hot_cond is None else hot_cond & c
-    cold_cond = None
-    for bk, sk, t in zip(big_keys, small_keys, types):
-        c = big_cold[bk].cast(t) == small[sk]
-        cold_cond = c if cold_cond is None else cold_cond & c
-    return big_cold.join(small, cold_cond, "inner").unionByName(big_hot.join(small_hot_b, hot_cond, "inner"))
+    return big_cold.join(small, on(big_cold, small), "inner").unionByName(
+        big_hot.join(small_hot_b, on(big_hot, small_hot_b), "inner")
+    )

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gridlight.functions.ratios import RATIO_SPECS, add_ratios
 from gridlight.operators.columns import drop_by_pattern, drop_join_keys
-from gridlight.operators.joins import skew_aware_join
+from gridlight.operators.joins import hot_keys, skew_aware_join
 from gridlight.plans import common
 from gridlight.sinks.documents import read_documents, write_documents
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
@@ -40,8 +40,13 @@ def documents(
     The same rows as the SQL star join; each join splits off cell keys that
     hold very many fragments (see ``skew_aware_join``).
     """
-    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"]).drop("obs", "part")
-    joined = skew_aware_join(with_pop, light, ["nl_obs", "nl_part"], ["obs", "part"])
+    hot = hot_keys(
+        fragments,
+        {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
+    )
+    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
+    # the population key columns go before the second join; the light side brings its own
+    joined = skew_aware_join(with_pop.drop("obs", "part"), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
     with_ratios = add_ratios(joined, specs, formula)
     return drop_join_keys(drop_by_pattern(with_ratios, "F.+", among=light.columns))
 
