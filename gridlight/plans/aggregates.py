@@ -252,3 +252,16 @@ _SQL = _more_reference_sql()
 LIGHT_TILE_YEAR_TOTALS_SQL = _SQL["LIGHT_TILE_YEAR_TOTALS_SQL"]
 SATELLITE_PAIR_DIFFERENCES_SQL = _SQL["SATELLITE_PAIR_DIFFERENCES_SQL"]
 LIGHT_PER_CAPITA_BY_TILE_SQL = _SQL["LIGHT_PER_CAPITA_BY_TILE_SQL"]
+
+
+def _long_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    rows = " UNION ALL ".join(
+        f"SELECT part, obs, '{s}' AS satellite, {y} AS year, '{st}' AS stat, \"{light_column(s, y, st)}\" AS value FROM light"
+        for s, y in satellite_years() for st in ("sum", "mean")
+    )
+    return {"LIGHT_MEASURES_LONG_SQL": f"WITH {v.LIGHT_CELLS_SQL}\n{rows}"}
+
+
+LIGHT_MEASURES_LONG_SQL = _long_reference_sql()["LIGHT_MEASURES_LONG_SQL"]

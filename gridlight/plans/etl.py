@@ -143,3 +143,8 @@ JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part"""
 # Reference SQL (DuckDB) of the documents, with the ratio as written and apportioned.
 LIGHT_POPULATION_DOCUMENTS_SQL = _documents_sql("as_written")
 APPORTIONED_DOCUMENTS_SQL = _documents_sql("apportioned")
+
+# Reference SQL (DuckDB) of the documents of the light tile with the most documents.
+TILE_DOCUMENTS_SQL = f"""WITH docs AS ({LIGHT_POPULATION_DOCUMENTS_SQL}),
+top AS (SELECT nl_part FROM docs GROUP BY nl_part ORDER BY count(*) DESC, nl_part LIMIT 1)
+SELECT * FROM docs WHERE nl_part = (SELECT nl_part FROM top)"""

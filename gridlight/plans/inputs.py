@@ -269,3 +269,39 @@ DROP_BY_PATTERN_SQL = _SQL["DROP_BY_PATTERN_SQL"]
 FRAGMENT_PROJECTION_SQL = _SQL["FRAGMENT_PROJECTION_SQL"]
 AREA_WEIGHTED_RATIO_SQL = _SQL["AREA_WEIGHTED_RATIO_SQL"]
 GEOJSON_POINT_SQL = _SQL["GEOJSON_POINT_SQL"]
+
+
+def _join_reference_sql():
+    from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
+    from gridlight.plans import sql_views as v
+
+    frag = ("f.nl_obs, f.pop_area, f.pop_part, f.int_area, f.nl_area, f.nl_part, "
+            "{'type': 'Point', 'coordinates': [f.x, f.y]} AS geometry, f.pop_obs")
+    pop = "p.obs, " + ", ".join(f'p."{m}"' for m in POP_MEASURES) + ", p.part"
+    light = "n.obs, " + ", ".join(f'n."{m}"' for m in LIGHT_MEASURES) + ", n.part"
+    on_pop = "JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part"
+    on_light = "JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part"
+    first_file = (
+        "(SELECT * FROM light_lines WHERE src_file = (SELECT min(src_file) FROM light_lines "
+        f"WHERE line_no = 1 AND regexp_full_match(src_file, '{v.LIGHT}/[^/]+\\.csv')))"
+    )
+    one_tile = v._cells("light", first_file, v.LIGHT, LIGHT_MEASURES)
+    light_cols = ", ".join(f'"{m}"' for m in LIGHT_MEASURES)
+    attrs = "nl_obs, pop_area, pop_part, int_area, nl_area, nl_part, pop_obs, FID_light, FID_pop, Shape_Leng, Shape_Area"
+    return {
+        "JOIN_POPULATION_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {pop} FROM frag f {on_pop}",
+        "JOIN_NIGHTLIGHT_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {light} FROM frag f {on_light}",
+        "STAR_JOIN_VIEWS_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {pop}, {light} FROM frag f {on_pop} {on_light}",
+        "CSV_TILE_SCAN_SQL": f"WITH {one_tile}\nSELECT obs, {light_cols}, part FROM light",
+        "MERGE_ATTRIBUTES_SQL": f"WITH {v.CENTROID_RECORDS_SQL}\nSELECT src_file, record_no, "
+        "{'type': 'Point', 'coordinates': [x, y]} AS geometry, " + attrs + " FROM centroids WHERE "
+        f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')",
+    }
+
+
+_SQL = _join_reference_sql()
+JOIN_POPULATION_SQL = _SQL["JOIN_POPULATION_SQL"]
+JOIN_NIGHTLIGHT_SQL = _SQL["JOIN_NIGHTLIGHT_SQL"]
+STAR_JOIN_VIEWS_SQL = _SQL["STAR_JOIN_VIEWS_SQL"]
+CSV_TILE_SCAN_SQL = _SQL["CSV_TILE_SCAN_SQL"]
+MERGE_ATTRIBUTES_SQL = _SQL["MERGE_ATTRIBUTES_SQL"]

@@ -56,11 +56,23 @@ def unmatched_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of records in one file with equal shape and attributes: first record and size."""
+    """Groups of records in one file with equal shape and attributes: first record and size.
+
+    A first pass groups a 64-bit hash of shape and attributes per file, so
+    only narrow columns are shuffled.  Records in a group of two or more are
+    then compared exactly (rings point by point, attributes as text, NULL equal
+    to NULL), which removes any hash collision.
+    """
     rec = features.centroid_records(common.overlay_records(_tables(spark, tables_dir)))
-    keys = ["src_file", "shape_type", "rings"] + features.attribute_columns(rec)
+    keys = ["shape_type", "rings"] + features.attribute_columns(rec)
+    hashed = rec.withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
+    candidates = (
+        hashed.groupBy("src_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("src_file", "_h")
+    )
+    repeated = hashed.join(bounded_broadcast(candidates), ["src_file", "_h"], "left_semi")
     return (
-        rec.groupBy(*keys)
+        repeated.groupBy("src_file", "_h", *keys)
         .agg(F.min("record_no").alias("first_record"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("src_file", "first_record", "copies")
@@ -430,3 +442,48 @@ DBF_LAYOUT_VARIANTS_SQL = _SQL["DBF_LAYOUT_VARIANTS_SQL"]
 COERCION_REPORT_SQL = _SQL["COERCION_REPORT_SQL"]
 UNUSED_CELLS_SQL = _SQL["UNUSED_CELLS_SQL"]
 LATE_TILE_DELIVERIES_SQL = _SQL["LATE_TILE_DELIVERIES_SQL"]
+
+
+def _shape_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    overlay = f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')"
+    ring_area = ("list_sum(list_transform(range(1, len(r)), lambda i: r[i].x * r[i + 1].y - r[i + 1].x * r[i].y)) / 2")
+    return {
+        "SHAPE_QUALITY_REPORT_SQL": f"""WITH {v.CENTROID_RECORDS_SQL},
+pts AS (SELECT src_file, record_no, deleted, shape_type, rings,
+  coalesce(list_sum(list_transform(rings, lambda r: len(r))), 0) AS points FROM fragments)
+SELECT t.src_file, count(*) AS records, count(*) FILTER (WHERE t.deleted) AS deleted,
+  count(*) FILTER (WHERE NOT t.deleted AND t.points = 0) AS null_shapes,
+  count(c.record_no) AS polygons,
+  count(*) FILTER (WHERE c.record_no IS NOT NULL AND c.a2 = 0) AS zero_area,
+  count(*) FILTER (WHERE c.record_no IS NOT NULL AND len(t.rings) >= 2) AS multi_ring,
+  CAST(max(CASE WHEN c.record_no IS NOT NULL THEN t.points END) AS INTEGER) AS max_points
+FROM pts t LEFT JOIN centroids c ON c.src_file = t.src_file AND c.record_no = t.record_no
+GROUP BY t.src_file""",
+        "RING_VALIDATION_SQL": f"""WITH {v.CENTROID_RECORDS_SQL},
+r AS (SELECT src_file, record_no,
+  CAST(coalesce(list_sum(list_transform(rings, lambda r: CASE WHEN len(r) > 0 AND (r[1].x <> r[len(r)].x OR r[1].y <> r[len(r)].y) THEN 1 ELSE 0 END)), 0) AS INTEGER) AS open_rings,
+  CAST(coalesce(list_sum(list_transform(rings, lambda r: CASE WHEN len(r) < 4 THEN 1 ELSE 0 END)), 0) AS INTEGER) AS short_rings,
+  list_transform(rings, lambda r: coalesce({ring_area}, 0.0)) AS areas
+  FROM centroids WHERE {overlay})
+SELECT src_file, record_no, open_rings, short_rings, coalesce(areas[1] > 0, false) AS ccw_first,
+  -coalesce(list_sum(areas), 0.0) AS total_area
+FROM r WHERE open_rings > 0 OR short_rings > 0 OR coalesce(areas[1] > 0, false) OR -coalesce(list_sum(areas), 0.0) <= 0""",
+        "CENTROID_OUTSIDE_POLYGON_SQL": f"""WITH {v.CENTROID_RECORDS_SQL},
+t AS (SELECT src_file, record_no, x, y, edges, x - ox AS tx, y - oy AS ty FROM centroids WHERE {overlay}),
+k AS (SELECT src_file, record_no, x, y,
+  list_sum(list_transform(edges, lambda e: CASE WHEN (e.py > ty) <> (e.qy > ty)
+    AND tx < (e.qx - e.px) * (ty - e.py) / (e.qy - e.py) + e.px THEN 1 ELSE 0 END)) AS crossings,
+  list_bool_or(list_transform(edges, lambda e: (e.qx - e.px) * (ty - e.py) - (e.qy - e.py) * (tx - e.px) = 0
+    AND tx BETWEEN least(e.px, e.qx) AND greatest(e.px, e.qx)
+    AND ty BETWEEN least(e.py, e.qy) AND greatest(e.py, e.qy))) AS on_edge
+  FROM t)
+SELECT src_file, record_no, x, y FROM k WHERE crossings % 2 = 0 AND NOT coalesce(on_edge, false)""",
+    }
+
+
+_SQL = _shape_reference_sql()
+SHAPE_QUALITY_REPORT_SQL = _SQL["SHAPE_QUALITY_REPORT_SQL"]
+RING_VALIDATION_SQL = _SQL["RING_VALIDATION_SQL"]
+CENTROID_OUTSIDE_POLYGON_SQL = _SQL["CENTROID_OUTSIDE_POLYGON_SQL"]

@@ -39,6 +39,16 @@ CASES = [
     ("fragment_projection", inputs.fragment_projection, inputs.FRAGMENT_PROJECTION_SQL),
     ("area_weighted_ratio", inputs.area_weighted_ratio_rows, inputs.AREA_WEIGHTED_RATIO_SQL),
     ("geojson_point", inputs.geojson_point_records, inputs.GEOJSON_POINT_SQL),
+    ("join_population", inputs.join_population, inputs.JOIN_POPULATION_SQL),
+    ("join_nightlight", inputs.join_nightlight, inputs.JOIN_NIGHTLIGHT_SQL),
+    ("star_join_views", inputs.star_join_views, inputs.STAR_JOIN_VIEWS_SQL),
+    ("csv_tile_scan", inputs.csv_tile_scan, inputs.CSV_TILE_SCAN_SQL),
+    ("merge_attributes", inputs.merge_attributes, inputs.MERGE_ATTRIBUTES_SQL),
+    ("shape_quality_report", reports.shape_quality_report, reports.SHAPE_QUALITY_REPORT_SQL),
+    ("ring_validation", reports.ring_validation, reports.RING_VALIDATION_SQL),
+    ("centroid_outside_polygon", reports.centroid_outside_polygon, reports.CENTROID_OUTSIDE_POLYGON_SQL),
+    ("light_measures_long", aggregates.light_measures_long, aggregates.LIGHT_MEASURES_LONG_SQL),
+    ("tile_documents", etl.tile_documents, etl.TILE_DOCUMENTS_SQL),
 ]
 
 
