@@ -148,3 +148,61 @@ APPORTIONED_DOCUMENTS_SQL = _documents_sql("apportioned")
 TILE_DOCUMENTS_SQL = f"""WITH docs AS ({LIGHT_POPULATION_DOCUMENTS_SQL}),
 top AS (SELECT nl_part FROM docs GROUP BY nl_part ORDER BY count(*) DESC, nl_part LIMIT 1)
 SELECT * FROM docs WHERE nl_part = (SELECT nl_part FROM top)"""
+
+
+def _compat_sql() -> str:
+    from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
+    from gridlight.plans import sql_views as v
+
+    def positional(view: str, table: str, folder: str, measures) -> str:
+        cols = ",\n  ".join(
+            f"TRY_CAST(trim(f[list_position(h, '{m}')]) AS DOUBLE) AS \"{m}\"" for m in measures
+        )
+        return f"""{view}_f AS (
+  SELECT src_file, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM {table} WHERE regexp_full_match(src_file, '{folder}/[^/]+\\.csv')
+),
+{view}_h AS (SELECT f AS h FROM {view}_f WHERE line_no = 1 ORDER BY src_file LIMIT 1),
+{view} AS (
+  SELECT TRY_CAST(trim(f[list_position(h, 'obs')]) AS INTEGER) AS obs, {cols},
+  CAST(regexp_extract(src_file, '(\\d+)\\.csv$', 1) AS BIGINT) AS part
+  FROM {view}_f, {view}_h WHERE line_no > 1
+)"""
+
+    dtype = ("CASE WHEN field_type = 'F' OR (field_type = 'N' AND decimals > 0) THEN 'double' "
+             "WHEN field_type = 'N' AND width < 10 THEN 'int' WHEN field_type = 'N' THEN 'long' ELSE 'string' END")
+    fields = ("nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_part", "pop_obs")
+    pivot = ", ".join(f"max({dtype}) FILTER (WHERE field_name = '{n}') AS t_{n}" for n in fields)
+
+    def cid(n):
+        return (f"CASE WHEN {n} IS NULL OR trim({n}) = '' THEN 0 WHEN t_{n} = 'int' "
+                f"THEN coalesce({v._id(n)}, 0) END")
+
+    def cmeasure(n):
+        return f"CASE WHEN t_{n} = 'double' THEN {v._measure(n)} ELSE 0.0 END"
+
+    ratios = ", ".join(
+        f"(((({'n.'}\"{lc}\" * f.int_area) / f.nl_area) / p.\"{pc}\") * f.int_area) / f.pop_area AS {out}"
+        for out, lc, pc in RATIO_SPECS
+    )
+    pops = ", ".join(f'p."{m}"' for m in POP_MEASURES)
+    return f"""WITH {v.CENTROID_RECORDS_SQL},
+types AS (SELECT src_file, {pivot} FROM dbf_fields GROUP BY src_file),
+frag AS (
+  SELECT {cid('nl_obs')} AS nl_obs, {cmeasure('pop_area')} AS pop_area, {cid('pop_part')} AS pop_part,
+    {cmeasure('int_area')} AS int_area, {cmeasure('nl_area')} AS nl_area, {cid('nl_part')} AS nl_part,
+    x, y, {cid('pop_obs')} AS pop_obs
+  FROM centroids LEFT JOIN types USING (src_file)
+  WHERE regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')
+),
+{positional("light", "light_lines", v.LIGHT, LIGHT_MEASURES)},
+{positional("pop", "pop_lines", v.POP, POP_MEASURES)}
+SELECT f.nl_obs, f.pop_area, f.pop_part, f.int_area, f.nl_area, f.nl_part,
+  {{'type': 'Point', 'coordinates': [f.x, f.y]}} AS geometry, f.pop_obs, {pops}, {ratios}
+FROM frag f
+JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part
+JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part"""
+
+
+# Reference SQL (DuckDB) of the documents read the way the original job read its inputs.
+COMPAT_DOCUMENTS_SQL = _compat_sql()

@@ -305,3 +305,36 @@ JOIN_NIGHTLIGHT_SQL = _SQL["JOIN_NIGHTLIGHT_SQL"]
 STAR_JOIN_VIEWS_SQL = _SQL["STAR_JOIN_VIEWS_SQL"]
 CSV_TILE_SCAN_SQL = _SQL["CSV_TILE_SCAN_SQL"]
 MERGE_ATTRIBUTES_SQL = _SQL["MERGE_ATTRIBUTES_SQL"]
+
+
+def _feature_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    overlay = f"regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')"
+    names = ("nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_part", "pop_obs",
+             "FID_light", "FID_pop", "Shape_Leng", "Shape_Area")
+    attrs = "MAP {" + ", ".join(f"'{n}': CASE WHEN trim({n}) <> '' THEN {n} END" for n in names) + "}"
+    dtype = ("CASE WHEN field_type = 'F' OR (field_type = 'N' AND decimals > 0) THEN 'double' "
+             "WHEN field_type = 'N' AND width < 10 THEN 'int' WHEN field_type = 'N' THEN 'long' ELSE 'string' END")
+    return {
+        "SHAPEFILE_POINTS_SQL": f"WITH {v.CENTROID_RECORDS_SQL}\nSELECT src_file AS path, record_no AS record, "
+        "{'type': 'Point', 'coordinates': [x, y]} AS geometry, " + attrs + f" AS attrs FROM centroids WHERE {overlay}",
+        "SHAPEFILE_FEATURES_SQL": f"""WITH types AS (
+  SELECT src_file, map_from_entries(list({{'k': field_name, 'v': {dtype}}} ORDER BY field_no)) AS attr_types
+  FROM dbf_fields GROUP BY src_file)
+SELECT src_file AS path, record_no AS record, shape_type, rings, {attrs} AS attrs, attr_types
+FROM fragments JOIN types USING (src_file) WHERE NOT deleted AND {overlay}""",
+        "STAMP_TILE_ID_SQL": f"""SELECT src_file, line_no,
+  array_to_string(list_transform(range(1, greatest(len(f), 6) + 1),
+    lambda i: CASE WHEN i = 6 THEN d ELSE coalesce(f[i], '') END), ',') AS line
+FROM (SELECT src_file, line_no, string_split(line, ',') AS f,
+        regexp_extract(src_file, '(\\d+)\\.csv$', 1) AS d
+      FROM light_lines WHERE regexp_full_match(src_file, '{v.LIGHT}/[^/]+\\.csv'))
+WHERE d <> ''""",
+    }
+
+
+_SQL = _feature_reference_sql()
+SHAPEFILE_POINTS_SQL = _SQL["SHAPEFILE_POINTS_SQL"]
+SHAPEFILE_FEATURES_SQL = _SQL["SHAPEFILE_FEATURES_SQL"]
+STAMP_TILE_ID_SQL = _SQL["STAMP_TILE_ID_SQL"]

@@ -77,8 +77,10 @@ def file_layouts(dbf_fields: DataFrame) -> DataFrame:
         "field_name",
         dbf_value_type(F.col("field_type"), F.col("width"), F.col("decimals")).alias("value_type"),
     ).dropDuplicates(["src_file", "field_no"])
+    # entries in field order, so the map reads the same on every run
+    ordered = F.array_sort(F.collect_list(F.struct("field_no", "field_name", "value_type")))
     return typed.groupBy("src_file").agg(
-        F.map_from_entries(F.collect_list(F.struct("field_name", "value_type"))).alias("field_types")
+        F.map_from_entries(F.transform(ordered, lambda e: F.struct(e.field_name, e.value_type))).alias("field_types")
     )
 
 

@@ -58,9 +58,16 @@ def multiset(rows, digits=9):
     return Counter(norm(tuple(r), digits) for r in rows)
 
 
+def _is_map(v):
+    return isinstance(v, list) and v and all(isinstance(e, tuple) and len(e) == 2 for e in v)
+
+
 def _flat(v):
     if isinstance(v, dict):
         v = list(v.values())
+    elif _is_map(v):
+        # maps are unordered: compare their entries sorted by key
+        v = [x for kv in sorted(v, key=lambda kv: str(kv[0])) for x in kv]
     if isinstance(v, (list, tuple)):
         out = []
         for x in v:
@@ -99,3 +106,8 @@ def assert_same_rows(spark_rows, duck_rows, digits=9):
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"
+
+
+def arrow_rows(table):
+    """Rows of an Arrow table as tuples: structs as dicts, maps as (key, value) lists."""
+    return [tuple(r.values()) for r in table.to_pylist()]

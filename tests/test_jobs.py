@@ -4,7 +4,7 @@ import pytest
 
 from gridlight.plans import aggregates, etl, inputs, reports
 
-from .conftest import assert_same_rows, duck_for, sf_dir
+from .conftest import arrow_rows, assert_same_rows, duck_for, sf_dir
 
 CASES = [
     ("light_population_etl", etl.light_population_etl, etl.LIGHT_POPULATION_DOCUMENTS_SQL),
@@ -49,6 +49,10 @@ CASES = [
     ("centroid_outside_polygon", reports.centroid_outside_polygon, reports.CENTROID_OUTSIDE_POLYGON_SQL),
     ("light_measures_long", aggregates.light_measures_long, aggregates.LIGHT_MEASURES_LONG_SQL),
     ("tile_documents", etl.tile_documents, etl.TILE_DOCUMENTS_SQL),
+    ("light_population_etl_compat", etl.light_population_etl_compat, etl.COMPAT_DOCUMENTS_SQL),
+    ("shapefile_points", inputs.shapefile_points, inputs.SHAPEFILE_POINTS_SQL),
+    ("shapefile_features", inputs.shapefile_features, inputs.SHAPEFILE_FEATURES_SQL),
+    ("stamp_tile_id", inputs.stamp_tile_id, inputs.STAMP_TILE_ID_SQL),
 ]
 
 
@@ -56,7 +60,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, scale, name, job, sql):
     d = sf_dir(scale)
-    got = job(spark, d).collect()
-    want = duck_for(d).execute(sql).fetchall()
+    got = arrow_rows(job(spark, d).toArrow())
+    want = arrow_rows(duck_for(d).execute(sql).to_arrow_table())
     assert len(got) == len(want)
     assert_same_rows(got, want, digits=9 if "gini" not in name else 7)
