@@ -15,9 +15,8 @@ from gridlight.functions.measures import CENSUS_YEARS, SATELLITE_YEARS, light_co
 from gridlight.functions.numeric import is_finite, value_class
 from gridlight.functions.ratios import RATIO_COLUMNS, RATIO_SPECS, light_share, people
 from gridlight.operators.inequality import gini_approx, gini_exact
-from gridlight.operators.joins import star_join
 from gridlight.plans import common
-from gridlight.plans.etl import documents_from_tables
+from gridlight.plans.etl import documents_from_tables, joined_cells
 from gridlight.sources import features
 from gridlight.tables import InputTables
 
@@ -122,7 +121,7 @@ def satellite_pair_differences(spark: SparkSession, tables_dir: str) -> DataFram
 def light_per_capita_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per light tile and ratio spec: apportioned light, people and light per person."""
     t = _tables(spark, tables_dir)
-    joined = star_join(spark, common.fragments(t), common.pop_cells(t), common.light_cells(t))
+    joined = joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t))
     area, nl_area, pop_area = F.col("int_area"), F.col("nl_area"), F.col("pop_area")
     entries = F.array(*[
         F.struct(F.lit(out).alias("ratio"),

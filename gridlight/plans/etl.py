@@ -27,6 +27,22 @@ from gridlight.sinks.documents import read_documents, write_documents
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
 
 
+def joined_cells(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFrame:
+    """Fragments with their population and light cells; the cell keys are dropped.
+
+    Both joins are inner on the cell key.  Keys holding very many fragments
+    are found in one pass over the fragments and joined apart (see
+    ``skew_aware_join``), so no task receives a hot cell's rows alone.
+    """
+    hot = hot_keys(
+        fragments,
+        {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
+    )
+    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
+    joined = skew_aware_join(drop_join_keys(with_pop), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
+    return drop_join_keys(joined)
+
+
 def documents(
     spark: SparkSession,
     fragments: DataFrame,
@@ -37,18 +53,11 @@ def documents(
 ) -> DataFrame:
     """Fragments, population and light cells to ratio documents (lazy).
 
-    The same rows as the SQL star join; each join splits off cell keys that
-    hold very many fragments (see ``skew_aware_join``).
+    The same rows as the SQL star join, with the night-light measures and
+    the cell keys dropped after the ratios are added.
     """
-    hot = hot_keys(
-        fragments,
-        {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
-    )
-    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
-    # the population key columns go before the second join; the light side brings its own
-    joined = skew_aware_join(with_pop.drop("obs", "part"), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
-    with_ratios = add_ratios(joined, specs, formula)
-    return drop_join_keys(drop_by_pattern(with_ratios, "F.+", among=light.columns))
+    with_ratios = add_ratios(joined_cells(fragments, pop, light), specs, formula)
+    return drop_by_pattern(with_ratios, "F.+", among=light.columns)
 
 
 def documents_from_tables(

@@ -162,11 +162,13 @@ def area_weighted_ratio_rows(
     formula: str = "as_written",
 ) -> DataFrame:
     """One ratio per joined fragment for the chosen light and population measures."""
+    from gridlight.plans.etl import joined_cells
+
     t = _tables(spark, tables_dir)
     frag = common.fragments(t).select("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "nl_area", "pop_area")
     pop_cells = common.pop_cells(t).select("obs", "part", F.col(f"`{pop}`").alias("pop"))
     light_cells = common.light_cells(t).select("obs", "part", F.col(f"`{light}`").alias("light"))
-    joined = joins.join_nightlight(joins.join_population(frag, pop_cells).drop("obs", "part"), light_cells)
+    joined = joined_cells(frag, pop_cells, light_cells)
     return joined.select(
         "int_area", "nl_area", "pop_area", "light", "pop",
         area_weighted_ratio(F.col("int_area"), F.col("light"), F.col("nl_area"), F.col("pop"), F.col("pop_area"), formula).alias("ratio"),

@@ -36,6 +36,10 @@ class InputLayout:
 
 DEFAULT_LAYOUT = InputLayout()
 
+# Tables whose rows carry heavy per-row work (geometry, CSV parsing); only
+# these are worth spreading when they scan as too few tasks.
+ROW_WORK_TABLES = ("fragments", "light_lines", "pop_lines")
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
@@ -60,7 +64,8 @@ class InputTables:
         self.layout = layout
 
     def table(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(f"{self.root}/{name}.parquet"))
+        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return spread(df) if name in ROW_WORK_TABLES else df
 
     def fragments(self) -> DataFrame:
         return self.table("fragments")

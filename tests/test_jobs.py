@@ -61,6 +61,6 @@ CASES = [
 def test_job_matches_reference_sql(spark, scale, name, job, sql):
     d = sf_dir(scale)
     got = arrow_rows(job(spark, d).toArrow())
-    want = arrow_rows(duck_for(d).execute(sql).to_arrow_table())
+    want = arrow_rows(duck_for(d).sql(sql).to_arrow_table())
     assert len(got) == len(want)
     assert_same_rows(got, want, digits=9 if "gini" not in name else 7)
