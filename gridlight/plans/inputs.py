@@ -340,3 +340,44 @@ _SQL = _feature_reference_sql()
 SHAPEFILE_POINTS_SQL = _SQL["SHAPEFILE_POINTS_SQL"]
 SHAPEFILE_FEATURES_SQL = _SQL["SHAPEFILE_FEATURES_SQL"]
 STAMP_TILE_ID_SQL = _SQL["STAMP_TILE_ID_SQL"]
+
+
+def add_ratios_rows(spark: SparkSession, tables_dir: str, formula: str = "as_written") -> DataFrame:
+    """Joined fragments and cells with the seven ratios added, every measure kept."""
+    from gridlight.functions.ratios import add_ratios
+    from gridlight.plans.etl import joined_cells
+
+    t = _tables(spark, tables_dir)
+    return add_ratios(joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t)), formula=formula)
+
+
+def drop_join_keys_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star join of fragments and both cell tables without either copy of ``obs`` and ``part``."""
+    from gridlight.operators.columns import drop_join_keys
+
+    return drop_join_keys(star_join_views(spark, tables_dir))
+
+
+def _ratio_reference_sql():
+    from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
+    from gridlight.functions.ratios import RATIO_SPECS
+    from gridlight.plans import sql_views as v
+
+    frag = ("f.nl_obs, f.pop_area, f.pop_part, f.int_area, f.nl_area, f.nl_part, "
+            "{'type': 'Point', 'coordinates': [f.x, f.y]} AS geometry, f.pop_obs")
+    measures = ", ".join(f'p."{m}"' for m in POP_MEASURES) + ", " + ", ".join(f'n."{m}"' for m in LIGHT_MEASURES)
+    ratios = ", ".join(
+        f'((((n."{lc}" * f.int_area) / f.nl_area) / p."{pc}") * f.int_area) / f.pop_area AS {out}'
+        for out, lc, pc in RATIO_SPECS
+    )
+    joins = ("FROM frag f JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part "
+             "JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part")
+    return {
+        "ADD_RATIOS_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {measures}, {ratios} {joins}",
+        "DROP_JOIN_KEYS_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {measures} {joins}",
+    }
+
+
+_SQL = _ratio_reference_sql()
+ADD_RATIOS_SQL = _SQL["ADD_RATIOS_SQL"]
+DROP_JOIN_KEYS_SQL = _SQL["DROP_JOIN_KEYS_SQL"]

@@ -53,6 +53,8 @@ CASES = [
     ("shapefile_points", inputs.shapefile_points, inputs.SHAPEFILE_POINTS_SQL),
     ("shapefile_features", inputs.shapefile_features, inputs.SHAPEFILE_FEATURES_SQL),
     ("stamp_tile_id", inputs.stamp_tile_id, inputs.STAMP_TILE_ID_SQL),
+    ("add_ratios", inputs.add_ratios_rows, inputs.ADD_RATIOS_SQL),
+    ("drop_join_keys", inputs.drop_join_keys_rows, inputs.DROP_JOIN_KEYS_SQL),
 ]
 
 
