@@ -21,13 +21,13 @@ from pyspark.sql.types import StructType
 
 from gridlight.functions.ratios import RATIO_SPECS, add_ratios
 from gridlight.operators.columns import drop_by_pattern, drop_join_keys
-from gridlight.operators.joins import hot_keys, skew_aware_join
+from gridlight.operators.joins import HOT_KEY_ROWS, hot_keys, skew_aware_join
 from gridlight.plans import common
 from gridlight.sinks.documents import read_documents, write_documents
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
 
 
-def joined_cells(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFrame:
+def joined_cells(fragments: DataFrame, pop: DataFrame, light: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Fragments with their population and light cells; the cell keys are dropped.
 
     Both joins are inner on the cell key.  Keys holding very many fragments
@@ -37,6 +37,7 @@ def joined_cells(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> Data
     hot = hot_keys(
         fragments,
         {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
+        hot_rows,
     )
     with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
     joined = skew_aware_join(drop_join_keys(with_pop), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
@@ -50,13 +51,14 @@ def documents(
     light: DataFrame,
     formula: str = "as_written",
     specs=RATIO_SPECS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Fragments, population and light cells to ratio documents (lazy).
 
     The same rows as the SQL star join, with the night-light measures and
     the cell keys dropped after the ratios are added.
     """
-    with_ratios = add_ratios(joined_cells(fragments, pop, light), specs, formula)
+    with_ratios = add_ratios(joined_cells(fragments, pop, light, hot_rows), specs, formula)
     return drop_by_pattern(with_ratios, "F.+", among=light.columns)
 
 

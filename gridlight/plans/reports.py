@@ -487,3 +487,37 @@ _SQL = _shape_reference_sql()
 SHAPE_QUALITY_REPORT_SQL = _SQL["SHAPE_QUALITY_REPORT_SQL"]
 RING_VALIDATION_SQL = _SQL["RING_VALIDATION_SQL"]
 CENTROID_OUTSIDE_POLYGON_SQL = _SQL["CENTROID_OUTSIDE_POLYGON_SQL"]
+
+
+def _validation_reference_sql():
+    from gridlight.plans import sql_views as v
+
+    def folder(table, path):
+        return f"""SELECT src_file, line_no, line, f, h FROM (
+    SELECT l.src_file, l.line_no, l.line, string_split(regexp_replace(l.line, '\\r$', ''), ',') AS f, hh.h
+    FROM {table} l JOIN (
+      SELECT src_file, string_split(regexp_replace(line, '\\r$', ''), ',') AS h FROM {table}
+      WHERE line_no = 1 AND regexp_full_match(src_file, '{path}/[^/]+\\.csv')) hh USING (src_file)
+    WHERE regexp_full_match(l.src_file, '{path}/[^/]+\\.csv'))"""
+
+    def checks(table, path, required):
+        req = "[" + ", ".join(f"'{r}'" for r in required) + "]"
+        return f"""(WITH x AS ({folder(table, path)})
+  SELECT src_file, line_no,
+    CASE WHEN len(f) <> len(h) THEN 'field_count'
+         WHEN TRY_CAST(trim(f[list_position(h, 'obs')]) AS INTEGER) IS NULL THEN 'bad_obs'
+         WHEN len(list_filter(list_transform(range(1, len(f) + 1), lambda i: CASE WHEN i <> coalesce(list_position(h, 'obs'), 0)
+              AND trim(f[i]) <> '' AND TRY_CAST(trim(f[i]) AS DOUBLE) IS NULL THEN 1 END), lambda z: z IS NOT NULL)) > 0 THEN 'bad_number'
+    END AS reason
+  FROM x WHERE line_no > 1
+  UNION ALL
+  SELECT src_file, 1, 'missing_column' FROM x WHERE line_no = 1
+    AND NOT list_bool_and(list_transform({req}, lambda r: list_contains(h, r))))"""
+
+    light = checks("light_lines", v.LIGHT, REQUIRED_LIGHT)
+    pop = checks("pop_lines", v.POP, REQUIRED_POP)
+    return f"SELECT src_file, line_no, reason FROM ({light} UNION ALL {pop}) WHERE reason IS NOT NULL"
+
+
+# Reference SQL (DuckDB) of the lines the validation sets aside.
+CSV_TILE_VALIDATION_SQL = _validation_reference_sql()

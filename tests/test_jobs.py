@@ -55,6 +55,7 @@ CASES = [
     ("stamp_tile_id", inputs.stamp_tile_id, inputs.STAMP_TILE_ID_SQL),
     ("add_ratios", inputs.add_ratios_rows, inputs.ADD_RATIOS_SQL),
     ("drop_join_keys", inputs.drop_join_keys_rows, inputs.DROP_JOIN_KEYS_SQL),
+    ("csv_tile_validation", reports.csv_tile_validation, reports.CSV_TILE_VALIDATION_SQL),
 ]
 
 

@@ -14,3 +14,17 @@ def test_skew_aware_join_equals_plain_join(spark):
         got = skew_aware_join(big, small, ["obs_ref", "part_ref"], ["obs", "part"], hot_rows=hot_rows)
         assert got.columns == plain.columns
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_documents_with_hot_cells_match_reference_sql(spark):
+    from gridlight.plans import common, etl
+
+    from .conftest import arrow_rows, assert_same_rows, duck_for, sf_dir
+
+    d = sf_dir("sf0.01")
+    t = common.open_tables(spark, d)
+    frags = common.fragments(t)
+    # a low threshold sends every cell key with 3 or more fragments down the hot path
+    docs = etl.documents(spark, frags, common.pop_cells(t), common.light_cells(t), hot_rows=3)
+    want = arrow_rows(duck_for(d).sql(etl.LIGHT_POPULATION_DOCUMENTS_SQL).to_arrow_table())
+    assert_same_rows(arrow_rows(docs.toArrow()), want)
