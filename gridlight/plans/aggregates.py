@@ -8,10 +8,10 @@ distributed sort (see ``gridlight.operators.inequality``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlight.functions.measures import CENSUS_YEARS, SATELLITE_YEARS, light_column, pop_column, satellite_years
+from gridlight.functions.measures import CENSUS_YEARS, light_column, pop_column, satellite_years
 from gridlight.functions.numeric import is_finite, value_class
 from gridlight.functions.ratios import RATIO_COLUMNS, RATIO_SPECS, light_share, people
 from gridlight.operators.inequality import gini_approx, gini_exact

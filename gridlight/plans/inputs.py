@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.functions import coercion
-from gridlight.functions.geometry import centroid, geojson_point
+from gridlight.functions.geometry import geojson_point
 from gridlight.functions.ratios import area_weighted_ratio
 from gridlight.operators import joins
 from gridlight.operators.columns import drop_by_pattern

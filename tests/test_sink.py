@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from gridlight.sinks.documents import committed_versions, read_documents, write_documents
 
