@@ -121,7 +121,7 @@ def satellite_pair_differences(spark: SparkSession, tables_dir: str) -> DataFram
 def light_per_capita_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per light tile and ratio spec: apportioned light, people and light per person."""
     t = _tables(spark, tables_dir)
-    joined = joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t))
+    joined = joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t), key_source=common.fragment_keys(t))
     area, nl_area, pop_area = F.col("int_area"), F.col("nl_area"), F.col("pop_area")
     entries = F.array(*[
         F.struct(F.lit(out).alias("ratio"),

@@ -39,6 +39,11 @@ def fragments(tables: InputTables, compat: bool = False) -> DataFrame:
     return features.fragments(overlay_records(tables), dbf, compat)
 
 
+def fragment_keys(tables: InputTables) -> DataFrame:
+    """Typed ids of the polygon records, without geometry: a cheap source of join-key counts."""
+    return features.typed_records(overlay_records(tables))
+
+
 def check_input_folders(tables: InputTables) -> None:
     """List the three input folders and fail, naming the folder, if one has no input file.
 

@@ -27,15 +27,23 @@ from gridlight.sinks.documents import read_documents, write_documents
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
 
 
-def joined_cells(fragments: DataFrame, pop: DataFrame, light: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def joined_cells(
+    fragments: DataFrame,
+    pop: DataFrame,
+    light: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Fragments with their population and light cells; the cell keys are dropped.
 
     Both joins are inner on the cell key.  Keys holding very many fragments
-    are found in one pass over the fragments and joined apart (see
-    ``skew_aware_join``), so no task receives a hot cell's rows alone.
+    are found in one pass and joined apart (see ``skew_aware_join``), so no
+    task receives a hot cell's rows alone.  ``key_source`` may supply the
+    typed ids more cheaply than ``fragments`` (any superset of its rows will
+    do: which keys take the hot path does not change the result).
     """
     hot = hot_keys(
-        fragments,
+        fragments if key_source is None else key_source,
         {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
         hot_rows,
     )
@@ -52,13 +60,14 @@ def documents(
     formula: str = "as_written",
     specs=RATIO_SPECS,
     hot_rows: int = HOT_KEY_ROWS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Fragments, population and light cells to ratio documents (lazy).
 
     The same rows as the SQL star join, with the night-light measures and
     the cell keys dropped after the ratios are added.
     """
-    with_ratios = add_ratios(joined_cells(fragments, pop, light, hot_rows), specs, formula)
+    with_ratios = add_ratios(joined_cells(fragments, pop, light, hot_rows, key_source), specs, formula)
     return drop_by_pattern(with_ratios, "F.+", among=light.columns)
 
 
@@ -73,6 +82,7 @@ def documents_from_tables(
         common.pop_cells(tables, positional=compat),
         common.light_cells(tables, positional=compat),
         formula,
+        key_source=common.fragment_keys(tables),
     )
 
 

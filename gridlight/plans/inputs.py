@@ -168,7 +168,7 @@ def area_weighted_ratio_rows(
     frag = common.fragments(t).select("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "nl_area", "pop_area")
     pop_cells = common.pop_cells(t).select("obs", "part", F.col(f"`{pop}`").alias("pop"))
     light_cells = common.light_cells(t).select("obs", "part", F.col(f"`{light}`").alias("light"))
-    joined = joined_cells(frag, pop_cells, light_cells)
+    joined = joined_cells(frag, pop_cells, light_cells, key_source=common.fragment_keys(t))
     return joined.select(
         "int_area", "nl_area", "pop_area", "light", "pop",
         area_weighted_ratio(F.col("int_area"), F.col("light"), F.col("nl_area"), F.col("pop"), F.col("pop_area"), formula).alias("ratio"),
@@ -348,7 +348,8 @@ def add_ratios_rows(spark: SparkSession, tables_dir: str, formula: str = "as_wri
     from gridlight.plans.etl import joined_cells
 
     t = _tables(spark, tables_dir)
-    return add_ratios(joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t)), formula=formula)
+    joined = joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t), key_source=common.fragment_keys(t))
+    return add_ratios(joined, formula=formula)
 
 
 def drop_join_keys_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
