@@ -41,16 +41,23 @@ DEFAULT_LAYOUT = InputLayout()
 ROW_WORK_TABLES = ("fragments", "light_lines", "pop_lines")
 
 
+# A scan with at most this many splits is small (each split holds up to
+# spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading it is cheap.
+SPREAD_MAX_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has task slots.
+    """Give a small scan as many partitions as the cluster has task slots.
 
     A table stored as one large row group scans as a single task, and the
-    per-row work after it (centroids, CSV parsing) would run on one core.  Such
-    a scan is spread round-robin; a scan that already has enough splits, as any
-    large input does, is returned unchanged.
+    per-row work after it (centroids, CSV parsing) would run on one core.  A
+    scan with only a few splits is therefore spread round-robin; a larger
+    input already has many splits and is returned unchanged, so no big table
+    is ever shuffled just to be spread.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    splits = df.rdd.getNumPartitions()
+    if splits < slots and splits <= SPREAD_MAX_SPLITS:
         return df.repartition(slots)
     return df
 
