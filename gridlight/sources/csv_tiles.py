@@ -147,3 +147,61 @@ def light_cells(lines: DataFrame, folder: str, positional: bool = False) -> Data
 
 def pop_cells(lines: DataFrame, folder: str, positional: bool = False) -> DataFrame:
     return read_cells(lines, folder, POP_COLUMNS, positional)
+
+
+# Beyond this many distinct header variants a folder is read as a line table instead.
+MAX_HEADER_VARIANTS = 1000
+
+
+def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """``src_file, header`` for every file directly in ``folder`` matching ``glob``.
+
+    The header is the first line of the split that starts at byte 0 of each
+    file; only those splits matter, and the choice is an aggregation, not a
+    collect.
+    """
+    text = (
+        spark.read.format("text").option("pathGlobFilter", glob).load(folder)
+        .select(
+            F.col("_metadata.file_path").alias("src_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.col("value"),
+            F.monotonically_increasing_id().alias("_order"),
+        )
+        .where(F.col("_start") == 0)
+    )
+    return text.groupBy("src_file").agg(F.min_by(strip_cr(F.col("value")), F.col("_order")).alias("header"))
+
+
+def read_cells_from_folder(spark: SparkSession, folder: str, columns=LIGHT_COLUMNS, glob: str = "*.csv") -> DataFrame:
+    """Typed cells of the CSV tiles in a live folder, read with Spark's splittable CSV source.
+
+    Files are grouped by header; each group is one CSV scan that names the
+    columns as that header does, and the groups are aligned by name.  A large
+    file is split across tasks like any CSV file.  ``part`` is the tile id of
+    the file name.  With more than ``MAX_HEADER_VARIANTS`` header variants
+    the folder is read as a line table instead.
+    """
+    headers = file_headers(spark, folder, glob)
+    variants = headers.groupBy("header").agg(F.collect_list("src_file").alias("files"))
+    found = variants.limit(MAX_HEADER_VARIANTS + 1).collect()
+    if not found:
+        raise ValueError(f"no input CSV file in {folder}")
+    if len(found) > MAX_HEADER_VARIANTS:
+        return read_cells(read_lines(spark, folder, glob), folder, columns)
+    wanted = dict(columns)
+    parts = []
+    for v in found:
+        names = v["header"].split(",")
+        schema = ", ".join(f"`{n}` string" for n in names)
+        scan = (
+            spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+            .option("enforceSchema", "true").csv(v["files"])
+            .withColumn("_path", F.col("_metadata.file_path"))
+        )
+        parts.append(scan.select(
+            *[(F.trim(F.col(f"`{n}`")).try_cast(t) if n in names else F.lit(None).cast(t)).alias(n)
+              for n, t in wanted.items()],
+            tile_id(F.regexp_replace(F.col("_path"), "^file:", "")).alias("part"),
+        ))
+    return union_tiles(parts)

@@ -85,3 +85,25 @@ def test_line_validation_reasons(spark):
         ("/in/t_2.csv", 1, "missing_column"),
         ("/in/t_2.csv", 2, "bad_obs"),
     ]
+
+
+def test_read_cells_from_folder_aligns_headers_and_splits(spark):
+    d = tempfile.mkdtemp(prefix="gridlight-csvdir-")
+    with open(os.path.join(d, "night_part_5123.csv"), "w", newline="") as f:
+        f.write("obs,a,b\r\n1,6.0,0\r\n0,7.0,11.0\r\n0,7.5,\r\n")
+    with open(os.path.join(d, "v2_part_007.csv"), "w") as f:
+        f.write("obs,b,a\n2,3,4\n")
+    with open(os.path.join(d, "big_99.csv"), "w") as f:
+        f.write("obs,b,a\n" + "".join(f"{i},{i}.5,{i}\n" for i in range(20000)))
+    with open(os.path.join(d, "ignored.csv.bak"), "w") as f:
+        f.write("obs,a,b\n9,9,9\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        got = csv_tiles.read_cells_from_folder(spark, d, COLUMNS)
+        rows = sorted(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    small = [r for r in rows if r[3] != 99]
+    assert small == [(0, 7.0, 11.0, 5123), (0, 7.5, None, 5123), (1, 6.0, 0.0, 5123), (2, 4.0, 3.0, 7)]
+    big = [r for r in rows if r[3] == 99]
+    assert len(big) == 20000 and big[0] == (0, 0.0, 0.5, 99) and big[-1] == (19999, 19999.0, 19999.5, 99)
