@@ -92,6 +92,7 @@ def skew_aware_join(
     small_keys: list[str],
     hot: list | None = None,
     hot_rows: int = HOT_KEY_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Inner equi-join that splits off keys holding very many rows of ``big``.
 
@@ -100,6 +101,10 @@ def skew_aware_join(
     their ``small`` rows, whose size is checked, so a hot key's rows never meet
     in one task.  All other keys take the usual shuffle join.  The result is
     the same multiset as a plain inner join.
+
+    The hot and cold parts both read ``big``.  With ``materialize`` (for a
+    ``big`` that is costly to compute and not behind a shuffle) it is first
+    checkpointed to the shared checkpoint folder, so it is computed once.
     """
     from pyspark.sql import functions as F
 
@@ -133,6 +138,8 @@ def skew_aware_join(
     small_hot = small.join(hot_df, small_match, "left_semi")
     if small_hot.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
         return big.join(small, on(big, small), "inner")
+    if materialize and spark.sparkContext.getCheckpointDir():
+        big = big.checkpoint(eager=True)
     big_hot = big.join(hot_df, big_match, "left_semi")
     big_cold = big.join(hot_df, big_match, "left_anti")
     small_hot_b = F.broadcast(small_hot)

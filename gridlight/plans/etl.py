@@ -47,7 +47,9 @@ def joined_cells(
         {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
         hot_rows,
     )
-    with_pop = skew_aware_join(fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
+    with_pop = skew_aware_join(
+        fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"], materialize=True
+    )
     joined = skew_aware_join(drop_join_keys(with_pop), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
     return drop_join_keys(joined)
 
