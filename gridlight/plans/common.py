@@ -26,12 +26,12 @@ def overlay_records(tables: InputTables) -> DataFrame:
     return rec.where(is_direct_child(F.col("src_file"), tables.layout.overlay) & F.col("src_file").endswith(".shp"))
 
 
-def light_cells(tables: InputTables, positional: bool = False) -> DataFrame:
-    return csv_tiles.light_cells(tables.light_lines(), tables.layout.light, positional)
+def light_cells(tables: InputTables, positional: bool = False, file_count: int | None = None) -> DataFrame:
+    return csv_tiles.light_cells(tables.light_lines(), tables.layout.light, positional, file_count)
 
 
-def pop_cells(tables: InputTables, positional: bool = False) -> DataFrame:
-    return csv_tiles.pop_cells(tables.pop_lines(), tables.layout.pop, positional)
+def pop_cells(tables: InputTables, positional: bool = False, file_count: int | None = None) -> DataFrame:
+    return csv_tiles.pop_cells(tables.pop_lines(), tables.layout.pop, positional, file_count)
 
 
 def fragments(tables: InputTables, compat: bool = False) -> DataFrame:
@@ -44,10 +44,11 @@ def fragment_keys(tables: InputTables) -> DataFrame:
     return features.typed_records(overlay_records(tables))
 
 
-def check_input_folders(tables: InputTables) -> None:
+def check_input_folders(tables: InputTables) -> dict[str, int]:
     """List the three input folders and fail, naming the folder, if one has no input file.
 
-    One aggregation over the listing counts the input files of all three.
+    One aggregation over the listing counts the input files of all three;
+    the counts are returned by folder.
     """
     lay = tables.layout
     path = F.col("path")
@@ -57,9 +58,12 @@ def check_input_folders(tables: InputTables) -> None:
         lay.pop: is_direct_child(path, lay.pop) & path.endswith(".csv"),
     }
     counts = tables.folder_files().agg(*[F.count_if(c).alias(f"n{i}") for i, c in enumerate(wanted.values())]).first()
+    found = {}
     for i, folder in enumerate(wanted):
         if counts[f"n{i}"] == 0:
             raise ValueError(f"no input file in folder {folder}")
+        found[folder] = counts[f"n{i}"]
+    return found
 
 
 def open_tables(spark: SparkSession, tables_dir: str, layout: InputLayout = DEFAULT_LAYOUT) -> InputTables:

@@ -76,13 +76,13 @@ def documents(
 def documents_from_tables(
     tables: InputTables, formula: str = "as_written", compat: bool = False, check: bool = True
 ) -> DataFrame:
-    if check:
-        common.check_input_folders(tables)
+    counts = common.check_input_folders(tables) if check else {}
+    lay = tables.layout
     return documents(
         tables.spark,
         common.fragments(tables, compat=compat),
-        common.pop_cells(tables, positional=compat),
-        common.light_cells(tables, positional=compat),
+        common.pop_cells(tables, positional=compat, file_count=counts.get(lay.pop)),
+        common.light_cells(tables, positional=compat, file_count=counts.get(lay.light)),
         formula,
         key_source=common.fragment_keys(tables),
     )

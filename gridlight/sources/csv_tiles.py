@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
-from gridlight.session import checked_broadcast
+from gridlight.session import BROADCAST_MAX_ROWS, checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
 
 LIGHT_COLUMNS: tuple[tuple[str, str], ...] = (("obs", "int"),) + tuple((c, "double") for c in LIGHT_MEASURES)
@@ -76,6 +76,7 @@ def parse_cells(
     columns=LIGHT_COLUMNS,
     positional: bool = False,
     folder_label: str = "",
+    file_count: int | None = None,
 ) -> DataFrame:
     """Typed cell rows of a line table; the columns, then ``part``.
 
@@ -84,6 +85,10 @@ def parse_cells(
     is the tile id of the file name.  With ``positional`` every file is read by
     the positions of the header of the first file in path order, as a plain
     positional union of the files would.
+
+    ``file_count``, when the caller already knows it from a listing, stands in
+    for counting the header lines: it bounds the per-file table's size and
+    says whether there is any input.
     """
     header_lines = lines.where(F.col("line_no") == 1)
     empty = f"no input CSV file in {folder_label or 'the given lines'}"
@@ -113,9 +118,13 @@ def parse_cells(
         tile_id(F.col("src_file")).alias("part"),
         *[F.array_position(header, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)],
     )
-    fielded = data.select(F.col("src_file"), split_fields(F.col("line")).alias("_f")).join(
-        checked_broadcast(files, empty), "src_file"
-    )
+    if file_count is None:
+        files = checked_broadcast(files, empty)
+    elif file_count == 0:
+        raise ValueError(empty)
+    elif file_count <= BROADCAST_MAX_ROWS:
+        files = F.broadcast(files)
+    fielded = data.select(F.col("src_file"), split_fields(F.col("line")).alias("_f")).join(files, "src_file")
     values = [
         F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_f"), F.col(f"_p{i}")))
         for i in range(len(names))
@@ -126,9 +135,11 @@ def parse_cells(
     )
 
 
-def read_cells(lines: DataFrame, folder: str, columns=LIGHT_COLUMNS, positional: bool = False) -> DataFrame:
+def read_cells(
+    lines: DataFrame, folder: str, columns=LIGHT_COLUMNS, positional: bool = False, file_count: int | None = None
+) -> DataFrame:
     """Cells of every input file of ``folder``; fails naming the folder if it has none."""
-    return parse_cells(input_lines(lines, folder), columns, positional, folder_label=folder)
+    return parse_cells(input_lines(lines, folder), columns, positional, folder_label=folder, file_count=file_count)
 
 
 def read_tile(lines: DataFrame, path: str, columns=LIGHT_COLUMNS) -> DataFrame:
@@ -141,12 +152,12 @@ def union_tiles(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def light_cells(lines: DataFrame, folder: str, positional: bool = False) -> DataFrame:
-    return read_cells(lines, folder, LIGHT_COLUMNS, positional)
+def light_cells(lines: DataFrame, folder: str, positional: bool = False, file_count: int | None = None) -> DataFrame:
+    return read_cells(lines, folder, LIGHT_COLUMNS, positional, file_count)
 
 
-def pop_cells(lines: DataFrame, folder: str, positional: bool = False) -> DataFrame:
-    return read_cells(lines, folder, POP_COLUMNS, positional)
+def pop_cells(lines: DataFrame, folder: str, positional: bool = False, file_count: int | None = None) -> DataFrame:
+    return read_cells(lines, folder, POP_COLUMNS, positional, file_count)
 
 
 # Beyond this many distinct header variants a folder is read as a line table instead.
