@@ -139,11 +139,13 @@ def drop_light_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fragment with the population cell it lies in (inner join on obs and tile)."""
     t = _tables(spark, tables_dir)
     return joins.join_population(common.fragments(t), common.pop_cells(t))
 
 
 def join_nightlight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fragment with the night-light cell it lies in (inner join on obs and tile)."""
     t = _tables(spark, tables_dir)
     return joins.join_nightlight(common.fragments(t), common.light_cells(t))
 
