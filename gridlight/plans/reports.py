@@ -252,8 +252,9 @@ def late_tile_deliveries(spark: SparkSession, tables_dir: str, cutoff: str = "20
     lay = t.layout
     path = F.col("path")
     source = F.when(is_input_csv(path, lay.light), F.lit("light")).when(is_input_csv(path, lay.pop), F.lit("pop"))
+    # listings may store wall-clock times without a zone; read them in the session zone
     late = (
-        t.folder_files().select("path", source.alias("source"), "modified")
+        t.folder_files().select("path", source.alias("source"), F.col("modified").cast("timestamp").alias("modified"))
         .where(F.col("source").isNotNull() & (F.col("modified") > F.to_timestamp(F.lit(cutoff))))
     )
     counts = (

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -63,6 +64,8 @@ def _is_map(v):
 
 
 def _flat(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         v = list(v.values())
     elif _is_map(v):
