@@ -23,12 +23,17 @@ from pyspark.sql.types import StructType
 from gridlight.functions.ratios import RATIO_SPECS, add_ratios
 from gridlight.sources import features
 from gridlight.sources.csv_tiles import LIGHT_COLUMNS, POP_COLUMNS
-from gridlight.streaming.ingest import cells_from_files, tile_files_stream
+from gridlight.streaming.ingest import MAX_FILE_AGE, cells_from_files, tile_files_stream
 
 
-def record_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def record_stream(spark: SparkSession, folder: str, schema: StructType, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Streaming overlay records from Parquet files landing in ``folder``."""
-    return spark.readStream.schema(schema).option("latestFirst", "false").parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
+        .parquet(folder)
+    )
 
 
 def documents_stream(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFrame:

@@ -19,13 +19,23 @@ from gridlight.sources.csv_tiles import LIGHT_COLUMNS, split_fields, strip_cr
 from gridlight.sources.files import tile_id
 
 
-def tile_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# How much older than the newest file seen a landing file may be and still be
+# taken.  The file source skips older files (its default is a week), which
+# would lose tiles delivered late with their original modification time; it
+# remembers the names of files seen within this age to take each exactly once.
+MAX_FILE_AGE = "365d"
+
+
+def tile_files_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """Streaming ``src_file, text, modified`` of the ``*.csv`` files directly in ``folder``."""
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", "*.csv")
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
