@@ -24,7 +24,7 @@ def main(argv=None) -> None:
     parser.add_argument("target", help="where the documents are written")
     parser.add_argument("--format", default="parquet", choices=PATH_FORMATS)
     parser.add_argument("--formula", default="as_written", choices=FORMULAS)
-    parser.add_argument("--compat", action="store_true", help="read the inputs as the original job did")
+    parser.add_argument("--compat", action="store_true", help="positional CSV union, blank ids as 0, values by declared DBF type")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("gridlight-light-population").getOrCreate()
     docs = etl.run(spark, args.tables_dir, args.target, fmt=args.format, formula=args.formula, compat=args.compat)

@@ -8,9 +8,9 @@ and areas doubles:
   because cell 0 is a real cell.
 * ``coerce_measure`` - the number, or 0.0 when the text is blank or not a number.
 
-``compat`` variants reproduce the original job, which checked the declared
-field type instead of converting: a blank id became 0, an id counted only in
-an ``int`` field, and an area only in a ``double`` field.
+``compat`` variants check the declared field type instead of converting: a
+blank id is 0, an id counts only in an ``int`` field, and an area only in a
+``double`` field.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def dbf_value_type(field_type: Column, width: Column, decimals: Column) -> Colum
 
 
 def coerce_id_compat(text: Column, value_type: Column) -> Column:
-    """Id as the original job read it: blank is 0, only int fields count."""
+    """Id in compat mode: blank is 0, only int fields count."""
     return (
         F.when(is_blank(text), F.lit(0))
         .when(value_type == "int", F.coalesce(coerce_id(text), F.lit(0)))
@@ -75,5 +75,5 @@ def coerce_id_compat(text: Column, value_type: Column) -> Column:
 
 
 def coerce_measure_compat(text: Column, value_type: Column) -> Column:
-    """Area as the original job read it: only double fields count, else 0.0."""
+    """Area in compat mode: only double fields count, else 0.0."""
     return F.when(value_type == "double", coerce_measure(text)).otherwise(F.lit(0.0))

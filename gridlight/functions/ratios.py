@@ -7,7 +7,7 @@ and the cell's population by its share of the population cell.
 Two formulas are offered:
 
 * ``as_written`` - ``((((light*area)/nl_area)/pop)*area)/pop_area``, evaluated
-  left to right; this is what the published job computes and it equals the
+  left to right, the default, kept so results stay comparable; it equals the
   apportioned ratio times ``(area/pop_area)**2``.
 * ``apportioned`` - ``(light*area/nl_area) / (pop*area/pop_area)``: light per
   person within the fragment.

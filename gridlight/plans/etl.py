@@ -108,7 +108,7 @@ def run(
 
 
 def light_population_etl(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """One document per fragment with the seven ratios as the published job computes them."""
+    """One document per fragment with the seven area-weighted ratios (left-to-right formula)."""
     return run(spark, tables_dir, target, fmt)
 
 
@@ -118,7 +118,7 @@ def light_population_etl_apportioned(spark: SparkSession, tables_dir: str, targe
 
 
 def light_population_etl_compat(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """The job with the original reader's quirks: positional CSV union, blank ids as 0,
+    """The job in compat mode: positional CSV union, blank ids as 0,
     attribute values read by their declared DBF type."""
     return run(spark, tables_dir, target, compat=True, name="light_population_etl_compat")
 
@@ -227,5 +227,5 @@ JOIN pop p ON p.obs = f.pop_obs AND p.part = f.pop_part
 JOIN light n ON n.obs = f.nl_obs AND n.part = f.nl_part"""
 
 
-# Reference SQL (DuckDB) of the documents read the way the original job read its inputs.
+# Reference SQL (DuckDB) of the documents in compat mode.
 COMPAT_DOCUMENTS_SQL = _compat_sql()

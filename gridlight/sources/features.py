@@ -156,8 +156,8 @@ def fragments(records: DataFrame, dbf_fields: DataFrame | None = None, compat: b
 
     Ids are ints, NULL unless the text is a whole number in int range; areas
     are doubles, 0.0 unless the text is a number.  With ``compat`` (needs
-    ``dbf_fields``) values are read as the original job did: by declared
-    field type, blank ids as 0.  Repeated records stay.
+    ``dbf_fields``) values are read by their declared field type, blank ids
+    as 0.  Repeated records stay.
     """
     require_attributes(records)
     c = with_centroid(records)
