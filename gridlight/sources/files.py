@@ -27,7 +27,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select(
-            F.col("path"),
+            F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
             F.col("length").alias("size"),
             F.col("modificationTime").alias("modified"),
         )

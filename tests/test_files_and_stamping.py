@@ -45,3 +45,20 @@ def test_stamping(spark):
         ("/d/t_77.csv", 1, "a,b,c,,,77"),
         ("/d/t_77.csv", 2, "1,2,3,4,5,77,7"),
     ]
+
+
+def test_list_folder_feeds_the_manifest(spark):
+    import os
+    import tempfile
+
+    from gridlight.sources.files import list_folder
+
+    d = tempfile.mkdtemp(prefix="gridlight-list-")
+    os.makedirs(os.path.join(d, "old"))
+    for name in ("t_1.csv", "t_2.CSV", "t_3.csv.bak", "old/t_4.csv"):
+        with open(os.path.join(d, name), "w") as f:
+            f.write("obs,a\n1,2\n")
+    listing = list_folder(spark, d)
+    assert sorted(os.path.relpath(r.path, d) for r in listing.collect()) == [
+        "old/t_4.csv", "t_1.csv", "t_2.CSV", "t_3.csv.bak"]
+    assert [r.path for r in tile_manifest(listing, d).collect()] == [os.path.join(d, "t_1.csv")]
