@@ -1,0 +1,53 @@
+"""Connected components of a table of links, by alternating star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links``; the component is its smallest node.
+
+    ``links`` has the columns ``a`` and ``b``.  Each round ties every node to
+    the smallest node it sees, first for its larger and then for its smaller
+    neighbours, until nothing changes.  That takes a number of rounds that grows
+    with the logarithm of the longest chain.  Minima are pre-aggregated, and the
+    links of a hub are never gathered.  Each round is checkpointed, so a lost
+    executor costs one round at most.
+    """
+    links = _tidy(links).checkpoint()
+    before = None
+    while (now := _state(links)) != before:
+        before = now
+        links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    """Each link once, from the larger to the smaller node."""
+    return (
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie the larger neighbours of each node to the smallest node among it and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    return _tidy(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    own = least.select("a", F.col("least").alias("b"))
+    return _tidy(links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own))
