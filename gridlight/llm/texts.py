@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlight.session import checkpoint_dir
+
 # Bytes of text that a Python worker handles at once.  A longer text is
 # handled alone, so memory follows the longest text and not the batch.
 SLICE_BYTES = 4 << 20
@@ -71,3 +74,17 @@ def labelled_sample(
     return texts.join(F.broadcast(picked), texts.doc_id == picked["__id"]).select(
         "text", *[F.col(f"__{c}").alias(c) for c in label_columns]
     )
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder, and read again."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs laid end to end: each start, counted up for its length."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)

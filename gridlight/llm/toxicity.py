@@ -114,7 +114,7 @@ def fit_chain(rows: list[np.ndarray], labels: dict[str, np.ndarray], folds: int
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: int = 5000, max_chars: int = 20_000
+    docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: int = 4000, max_chars: int = 20_000
 ) -> ToxicityChain:
     """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
 
