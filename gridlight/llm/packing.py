@@ -51,13 +51,13 @@ class ByteTokenizer:
         ranks = {bytes(byte[c] for c in t): i for t, i in held["model"]["vocab"].items() if t not in self.added}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         if not any(t in text for t in self.added):
             try:
-                return np.array(self.fast.encode_ordinary(text), np.uint32)
+                return self.fast.encode_ordinary(text)
             except Exception:  # the fast encoder gives up on some very long runs of one kind
                 pass
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.library.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)
@@ -128,7 +128,7 @@ def pack(
         for part, values in texts.slices(batches):
             rows: list[tuple] = []
             for row, text in enumerate(values):
-                ids = np.append(encode(text.decode()), np.uint32(end_id)).astype("<u4")
+                ids = np.array([*encode(text.decode()), end_id], "<u4")
                 for piece, (start, end) in enumerate(cut(len(ids), length)):
                     held = ids[start:end]
                     content = zlib.crc32(held) if checksums else held.astype(np.int32)
