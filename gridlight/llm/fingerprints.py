@@ -2,7 +2,8 @@
 
 Terms are shingles of words.  Every occurrence of a term votes on each bit of
 the fingerprint, for or against as its hash has the bit, so frequent terms
-weigh more.  Votes are summed in packed lanes, four bits to a long.
+weigh more.  Votes are summed in packed lanes, eight bits of the
+fingerprint to a long.
 
 The search keeps permuted block tables: a fingerprint is cut into blocks, and
 each table is keyed by some of them.  Two fingerprints within the radius agree
@@ -20,19 +21,24 @@ from gridlight.llm import texts
 
 WORDS = 2  # longs in a fingerprint
 BITS = 64 * WORDS
-LANES = 0x0001000100010001
-# Terms summed in one packed row; a lane of 16 bits holds at most 65,535 votes.
-PACKED_TERMS = 1 << 15
+LANES = 0x0101010101010101
+# Terms summed in one packed row; the highest lane has 7 bits below the sign.
+PACKED_TERMS = 127
 
 
 def term_hashes(text: Column, shingle: int = 3) -> Column:
     """One 64-bit hash for each run of ``shingle`` lower-cased words; a shorter text is one term."""
     words = F.transform(F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    shifted = [F.slice(words, k + 1, F.greatest(F.size(words) - shingle + 1, F.lit(0))) for k in range(shingle)]
-    joined = shifted[0]
-    for other in shifted[1:]:
-        joined = F.zip_with(joined, other, lambda a, b: F.xxhash64(a, b))
-    return F.when(F.size(words) < shingle, F.array(F.xxhash64(words))).otherwise(joined)
+
+    def terms(words: Column) -> Column:
+        shifted = [F.slice(words, k + 1, F.greatest(F.size(words) - shingle + 1, F.lit(0))) for k in range(shingle)]
+        joined = shifted[0]
+        for other in shifted[1:]:
+            joined = F.zip_with(joined, other, lambda a, b: F.xxhash64(a, b))
+        return F.when(F.size(words) < shingle, F.array(F.xxhash64(words))).otherwise(joined)
+
+    # as a variable of transform, the words are split once and not at each mention
+    return F.get(F.transform(F.array(words), terms), 0)
 
 
 def fingerprint(terms: DataFrame, keys: list[str], hashes: str = "hashes") -> DataFrame:
@@ -47,10 +53,10 @@ def fingerprint(terms: DataFrame, keys: list[str], hashes: str = "hashes") -> Da
     packed = [
         F.sum(F.shiftrightunsigned(h, lane).bitwiseAND(F.lit(LANES))).alias(f"v{word}_{lane}")
         for word, h in enumerate(hashed)
-        for lane in range(16)
+        for lane in range(8)
     ]
     sums = exploded.groupBy(*keys, "chunk").agg(F.count("*").alias("n"), *packed)
-    votes = lambda word, bit: F.sum(F.shiftrightunsigned(f"v{word}_{bit % 16}", bit // 16 * 16).bitwiseAND(F.lit(0xFFFF)))
+    votes = lambda word, bit: F.sum(F.shiftrightunsigned(f"v{word}_{bit % 8}", bit // 8 * 8).bitwiseAND(F.lit(0xFF)))
     bits = [[F.when(2 * votes(word, bit) > F.sum("n"), F.lit(_signed(1 << bit))).otherwise(F.lit(0)) for bit in range(64)] for word in range(WORDS)]
     return sums.groupBy(*keys).agg(F.array(*[_any(b) for b in bits]).alias("print"))
 
