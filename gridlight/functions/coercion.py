@@ -27,9 +27,20 @@ AREA_FIELDS = ("pop_area", "int_area", "nl_area")
 FRAGMENT_FIELDS = ("nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_part", "pop_obs")
 
 
+# Digits with an optional sign, decimal point and exponent.  Casts also accept
+# type suffixes ("7f"), hexadecimal floats, "NaN" and "Infinity"; data has none.
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def typed_number(text: Column, dtype: str) -> Column:
+    """Trimmed text as a number of type ``dtype``, NULL if it is not written as a plain number."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast(dtype))
+
+
 def as_number(text: Column) -> Column:
     """Trimmed text as a double, NULL if it is blank or not a number."""
-    return F.trim(text).try_cast("double")
+    return typed_number(text, "double")
 
 
 def is_blank(text: Column) -> Column:

@@ -13,7 +13,8 @@ at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _cell_condition(fragments: DataFrame, cells: DataFrame, obs: str, part: str):
@@ -30,26 +31,22 @@ def join_nightlight(fragments: DataFrame, light: DataFrame) -> DataFrame:
     return fragments.join(light, _cell_condition(fragments, light, "nl_obs", "nl_part"), "inner")
 
 
-STAR_JOIN_SQL = """
-SELECT *
-FROM {fragments} i
-JOIN {population} p ON p.obs = i.pop_obs AND p.part = i.pop_part
-JOIN {nightlight} n ON n.obs = i.nl_obs AND n.part = i.nl_part
-"""
-
-
-def star_join(spark: SparkSession, fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFrame:
-    """All three tables joined in SQL, every column kept (``obs``/``part`` twice).
+def star_join(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFrame:
+    """Fragments with both of their cells, every column kept under a name of its own.
 
-    The tables are bound as query parameters rather than global temp views,
-    so concurrent jobs in one session cannot see each other's inputs.
+    The key columns of the cells are called ``pop_cell_obs``, ``pop_cell_part``,
+    ``nl_cell_obs`` and ``nl_cell_part``.
     """
-    return spark.sql(STAR_JOIN_SQL, fragments=fragments, population=pop, nightlight=light)
+    for cells, kind in ((pop, "pop"), (light, "nl")):
+        obs, part = f"{kind}_cell_obs", f"{kind}_cell_part"
+        same_cell = (F.col(f"{kind}_obs") == F.col(obs)) & (F.col(f"{kind}_part").cast("long") == F.col(part))
+        fragments = fragments.join(cells.withColumnsRenamed({"obs": obs, "part": part}), same_cell, "inner")
+    return fragments
 
 
 # A cell key with at least this many fragment rows is joined on its own.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are handled apart (their list goes to the driver).
+# At most this many hot keys, the most frequent ones, are handled apart (their list goes to the driver).
 MAX_HOT_KEYS = 10_000
 
 
@@ -57,13 +54,10 @@ def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_
     """Keys with at least ``hot_rows`` rows of ``big``, for several key sets in one job.
 
     ``key_sets`` maps a name to a list of Columns.  Counting is a
-    map-side-combined aggregation; only keys over the threshold, at most
-    ``max_hot_keys`` per set, reach the driver.  A set with more hot keys than
-    that maps to an empty list: they are too many to split off, and the
-    shuffle join with adaptive skew handling takes them.
+    map-side-combined aggregation; only keys over the threshold, at most the
+    ``max_hot_keys`` most frequent per set, reach the driver.  Any further ones
+    take the shuffle join, where adaptive execution splits them.
     """
-    from pyspark.sql import functions as F
-
     parts = []
     for name, cols in key_sets.items():
         keyed = big.select(*[c.cast("long").alias(f"_k{i}") for i, c in enumerate(cols)])
@@ -73,8 +67,9 @@ def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_
         parts.append(
             keyed.where(not_null).groupBy("_k0", "_k1").count()
             .where(F.col("count") >= hot_rows)
+            .orderBy(F.desc("count"), "_k0", "_k1")
+            .limit(max_hot_keys)
             .select(F.lit(name).alias("_set"), "_k0", "_k1")
-            .limit(max_hot_keys + 1)
         )
     rows = parts[0]
     for p in parts[1:]:
@@ -82,7 +77,7 @@ def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_
     found: dict[str, list] = {name: [] for name in key_sets}
     for r in rows.collect():
         found[r["_set"]].append(tuple(r[f"_k{i}"] for i in range(len(key_sets[r["_set"]]))))
-    return {n: (ks if len(ks) <= max_hot_keys else []) for n, ks in found.items()}
+    return found
 
 
 def skew_aware_join(
@@ -106,8 +101,6 @@ def skew_aware_join(
     ``big`` that is costly to compute and not behind a shuffle) it is first
     checkpointed to the shared checkpoint folder, so it is computed once.
     """
-    from pyspark.sql import functions as F
-
     from gridlight.session import BROADCAST_MAX_ROWS
 
     spark = big.sparkSession

@@ -17,7 +17,7 @@ from gridlight.operators import joins
 from gridlight.operators.columns import drop_by_pattern
 from gridlight.operators.stamping import stamp_lines, write_stamped
 from gridlight.plans import common
-from gridlight.sinks.documents import read_documents, write_documents
+from gridlight.sinks.documents import new_version_path, read_documents, write_documents
 from gridlight.sources import csv_tiles, features
 from gridlight.sources.files import is_input_csv, tile_ids, tile_manifest as manifest
 from gridlight.tables import InputTables
@@ -151,9 +151,9 @@ def join_nightlight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_join_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fragments joined to both cell tables in SQL, every column kept."""
+    """Fragments joined to both cell tables, every column kept."""
     t = _tables(spark, tables_dir)
-    return joins.star_join(spark, common.fragments(t), common.pop_cells(t), common.light_cells(t))
+    return joins.star_join(common.fragments(t), common.pop_cells(t), common.light_cells(t))
 
 
 def area_weighted_ratio_rows(
@@ -187,9 +187,13 @@ def stamp_tile_id(spark: SparkSession, tables_dir: str, position: int = 6, outpu
 
 
 def statistics_tables_write(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write both cell tables as Parquet partitioned by tile id; return the light table read back."""
+    """Write both cell tables as Parquet partitioned by tile id; return the light table read back.
+
+    Each call writes a new version folder under ``output``; the newest one holds
+    the current tables.
+    """
     t = _tables(spark, tables_dir)
-    out = common.output_location(spark, "statistics_tables", output).rstrip("/")
+    out = new_version_path(common.output_location(spark, "statistics_tables", output))
     light = common.light_cells(t)
     pop = common.pop_cells(t)
     light_target, pop_target = f"{out}/light_cells", f"{out}/pop_cells"
@@ -292,10 +296,11 @@ def _join_reference_sql():
     one_tile = v._cells("light", first_file, v.LIGHT, LIGHT_MEASURES)
     light_cols = ", ".join(f'"{m}"' for m in LIGHT_MEASURES)
     attrs = "nl_obs, pop_area, pop_part, int_area, nl_area, nl_part, pop_obs, FID_light, FID_pop, Shape_Leng, Shape_Area"
+    named = lambda cols, view, kind: cols.replace(f"{view}.obs", f"{view}.obs AS {kind}_cell_obs").replace(f"{view}.part", f"{view}.part AS {kind}_cell_part")
     return {
         "JOIN_POPULATION_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {pop} FROM frag f {on_pop}",
         "JOIN_NIGHTLIGHT_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {light} FROM frag f {on_light}",
-        "STAR_JOIN_VIEWS_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {pop}, {light} FROM frag f {on_pop} {on_light}",
+        "STAR_JOIN_VIEWS_SQL": f"{v.ALL_VIEWS_SQL}\nSELECT {frag}, {named(pop, 'p', 'pop')}, {named(light, 'n', 'nl')} FROM frag f {on_pop} {on_light}",
         "CSV_TILE_SCAN_SQL": f"WITH {one_tile}\nSELECT obs, {light_cols}, part FROM light",
         "MERGE_ATTRIBUTES_SQL": f"WITH {v.CENTROID_RECORDS_SQL}\nSELECT src_file, record_no, "
         "{'type': 'Point', 'coordinates': [x, y]} AS geometry, " + attrs + " FROM centroids WHERE "
@@ -358,7 +363,9 @@ def drop_join_keys_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star join of fragments and both cell tables without either copy of ``obs`` and ``part``."""
     from gridlight.operators.columns import drop_join_keys
 
-    return drop_join_keys(star_join_views(spark, tables_dir))
+    t = _tables(spark, tables_dir)
+    with_pop = drop_join_keys(joins.join_population(common.fragments(t), common.pop_cells(t)))
+    return drop_join_keys(joins.join_nightlight(with_pop, common.light_cells(t)))
 
 
 def _ratio_reference_sql():

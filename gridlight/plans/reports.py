@@ -293,13 +293,13 @@ def line_failures(lines: DataFrame, required) -> DataFrame:
     bad_number = F.exists(
         F.transform(
             F.col("_f"),
-            lambda v, i: (i + 1 != F.col("_obs")) & (F.trim(v) != "") & F.trim(v).try_cast("double").isNull(),
+            lambda v, i: (i + 1 != F.col("_obs")) & (F.trim(v) != "") & coercion.typed_number(v, "double").isNull(),
         ),
         lambda b: b,
     )
     reason = (
         F.when(F.size("_f") != F.col("_n"), F.lit("field_count"))
-        .when(F.trim(obs_text).try_cast("int").isNull(), F.lit("bad_obs"))
+        .when(coercion.typed_number(obs_text, "int").isNull(), F.lit("bad_obs"))
         .when(bad_number, F.lit("bad_number"))
     )
     failing_data = data.select("src_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -315,7 +315,8 @@ def csv_tile_validation(spark: SparkSession, tables_dir: str, output: str | None
 
     Writes ``quarantine`` (failing lines with their reason) and the two cell
     tables built from the remaining lines under ``output``; returns the
-    failures.
+    failures.  A file that lacks a measure keeps its valid lines, with NULL
+    there.
     """
     t = _tables(spark, tables_dir)
     lay = t.layout
@@ -329,8 +330,7 @@ def csv_tile_validation(spark: SparkSession, tables_dir: str, output: str | None
         failed = line_failures(lines, required)
         failures = failed if failures is None else failures.unionByName(failed)
         bad_data = failed.where(F.col("line_no") > 1).select("src_file", "line_no")
-        bad_files = failed.where(F.col("reason") == "missing_column").select("src_file")
-        valid = lines.join(bad_data, ["src_file", "line_no"], "left_anti").join(bad_files, "src_file", "left_anti")
+        valid = lines.join(bad_data, ["src_file", "line_no"], "left_anti")
         csv_tiles.parse_cells(valid, columns, folder_label=name).write.mode("errorifexists").partitionBy("part").parquet(f"{out}/{name}")
     failures.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.schema(failures.schema).parquet(f"{out}/quarantine").select("src_file", "line_no", "reason")

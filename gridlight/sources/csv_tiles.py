@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlight.functions.coercion import typed_number
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
 from gridlight.session import BROADCAST_MAX_ROWS, checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
@@ -68,7 +69,7 @@ def input_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _typed(value: Column, dtype: str) -> Column:
-    return F.trim(value).try_cast(dtype)
+    return typed_number(value, dtype)
 
 
 def parse_cells(
@@ -160,10 +161,6 @@ def pop_cells(lines: DataFrame, folder: str, positional: bool = False, file_coun
     return read_cells(lines, folder, POP_COLUMNS, positional, file_count)
 
 
-# Beyond this many distinct header variants a folder is read as a line table instead.
-MAX_HEADER_VARIANTS = 1000
-
-
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """``src_file, header`` for every file directly in ``folder`` matching ``glob``.
 
@@ -190,16 +187,13 @@ def read_cells_from_folder(spark: SparkSession, folder: str, columns=LIGHT_COLUM
     Files are grouped by header; each group is one CSV scan that names the
     columns as that header does, and the groups are aligned by name.  A large
     file is split across tasks like any CSV file.  ``part`` is the tile id of
-    the file name.  With more than ``MAX_HEADER_VARIANTS`` header variants
-    the folder is read as a line table instead.
+    the file name.
     """
     headers = file_headers(spark, folder, glob)
     variants = headers.groupBy("header").agg(F.collect_list("src_file").alias("files"))
-    found = variants.limit(MAX_HEADER_VARIANTS + 1).collect()
+    found = variants.collect()
     if not found:
         raise ValueError(f"no input CSV file in {folder}")
-    if len(found) > MAX_HEADER_VARIANTS:
-        return read_cells(read_lines(spark, folder, glob), folder, columns)
     wanted = dict(columns)
     parts = []
     for v in found:
@@ -211,7 +205,7 @@ def read_cells_from_folder(spark: SparkSession, folder: str, columns=LIGHT_COLUM
             .withColumn("_path", F.col("_metadata.file_path"))
         )
         parts.append(scan.select(
-            *[(F.trim(F.col(f"`{n}`")).try_cast(t) if n in names else F.lit(None).cast(t)).alias(n)
+            *[(_typed(F.col(f"`{n}`"), t) if n in names else F.lit(None).cast(t)).alias(n)
               for n, t in wanted.items()],
             tile_id(F.regexp_replace(F.col("_path"), "^file:", "")).alias("part"),
         ))

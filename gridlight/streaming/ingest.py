@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlight.functions.coercion import typed_number
 from gridlight.sources.csv_tiles import LIGHT_COLUMNS, split_fields, strip_cr
 from gridlight.sources.files import tile_id
 
@@ -23,7 +24,8 @@ from gridlight.sources.files import tile_id
 # taken.  The file source skips older files (its default is a week), which
 # would lose tiles delivered late with their original modification time; it
 # remembers the names of files seen within this age to take each exactly once.
-MAX_FILE_AGE = "365d"
+# A century is an age that no tile reaches.
+MAX_FILE_AGE = "36500d"
 
 
 def tile_files_stream(
@@ -62,7 +64,7 @@ def cells_from_files(files: DataFrame, columns=LIGHT_COLUMNS) -> DataFrame:
         return F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
 
     return fielded.select(
-        *[F.trim(value(n)).try_cast(t).alias(n) for n, t in columns],
+        *[typed_number(value(n), t).alias(n) for n, t in columns],
         tile_id(F.col("src_file")).alias("part"),
     )
 

@@ -41,23 +41,18 @@ DEFAULT_LAYOUT = InputLayout()
 ROW_WORK_TABLES = ("fragments", "light_lines", "pop_lines")
 
 
-# A scan with at most this many splits is small (each split holds up to
-# spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading it is cheap.
-SPREAD_MAX_SPLITS = 8
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan as many partitions as the cluster has task slots.
+    """Give a scan with fewer splits than the cluster has task slots one partition per slot.
 
     A table stored as one large row group scans as a single task, and the
     per-row work after it (centroids, CSV parsing) would run on one core.  A
-    scan with only a few splits is therefore spread round-robin; a larger
-    input already has many splits and is returned unchanged, so no big table
-    is ever shuffled just to be spread.
+    scan with fewer splits than slots is therefore spread round-robin.  What is
+    shuffled for that stays below one split per slot, and a larger input is
+    returned unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    if splits < slots and splits <= SPREAD_MAX_SPLITS:
+    if splits < slots:
         return df.repartition(slots)
     return df
 

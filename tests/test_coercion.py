@@ -12,6 +12,12 @@ CASES = [
     ("7.5", "double", 7.5, 7.5, None, None),
     ("3000000000", "long", 3e9, 0.0, None, None),
     ("abc", "string", 0.0, 0.0, None, None),
+    ("7f", "string", 0.0, 0.0, None, None),
+    ("5d", "string", 0.0, 0.0, None, None),
+    ("nan", "string", 0.0, 0.0, None, None),
+    ("Infinity", "string", 0.0, 0.0, None, None),
+    ("0x1p3", "string", 0.0, 0.0, None, None),
+    ("-1.5e2", "double", -150.0, -150.0, -150, None),
     (None, "int", 0.0, 0.0, None, 0),
     ("   ", "double", 0.0, 0.0, None, 0),
     (" 12.000000 ", "double", 12.0, 12.0, 12, None),

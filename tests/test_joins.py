@@ -28,3 +28,32 @@ def test_documents_with_hot_cells_match_reference_sql(spark):
     docs = etl.documents(spark, frags, common.pop_cells(t), common.light_cells(t), hot_rows=3)
     want = arrow_rows(duck_for(d).sql(etl.LIGHT_POPULATION_DOCUMENTS_SQL).to_arrow_table())
     assert_same_rows(arrow_rows(docs.toArrow()), want)
+
+
+def test_star_join_can_be_stored(spark, tmp_path):
+    from gridlight.plans import inputs
+
+    from .conftest import sf_dir
+
+    joined = inputs.star_join_views(spark, sf_dir("sf0.001"))
+    joined.write.parquet(str(tmp_path / "joined"))
+    assert spark.read.parquet(str(tmp_path / "joined")).columns == joined.columns
+    assert len(set(joined.columns)) == len(joined.columns)
+
+
+def test_only_the_most_frequent_hot_keys_are_listed(spark):
+    from pyspark.sql import functions as F
+
+    from gridlight.operators.joins import hot_keys
+
+    big = spark.createDataFrame([(k, 1) for k in range(5) for _ in range(k + 1)], "obs int, part int")
+    assert hot_keys(big, {"k": [F.col("obs"), F.col("part")]}, hot_rows=2, max_hot_keys=2) == {"k": [(4, 1), (3, 1)]}
+
+
+def test_statistics_tables_can_be_written_again(spark, tmp_path):
+    from gridlight.plans import inputs
+
+    from .conftest import sf_dir
+
+    first, second = (inputs.statistics_tables_write(spark, sf_dir("sf0.001"), str(tmp_path / "out")) for _ in range(2))
+    assert first.count() == second.count() > 0
