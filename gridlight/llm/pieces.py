@@ -27,7 +27,7 @@ from gridlight.llm import texts
 
 SPACE = "▁"
 # Words whose ids a worker remembers between slices.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 450_000
 
 
 class PieceTokenizer:
@@ -81,26 +81,36 @@ class PieceTokenizer:
 
     def segment(self, words: list[str]) -> Iterator[list[int]]:
         """Piece ids of each of the sorted ``words``."""
+        ids, longest, apart = self.ids, self.longest, self.apart
         before, last = "", [""]  # last[i]: the piece that ends the best segmentation of the first i characters
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest.get(word[end - 1], 1)), end):
+                for start in range(max(0, end - longest.get(word[end - 1], 1)), end):
                     piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and (start == 0 or self.stay_apart(last[start], piece)):
-                        last.append(piece)
-                        break
+                    if piece in ids or end - start == 1:
+                        if start == 0:
+                            break
+                        follows = apart.get((last[start], piece))
+                        if follows or follows is None and self.stay_apart(last[start], piece):
+                            break
+                last.append(piece)
             before, found, end = word, [], len(word)
             while end:
-                found.append(last[end])
-                end -= len(last[end])
-            yield list(chain.from_iterable(self.piece_ids(p) for p in reversed(found)))
+                piece = last[end]
+                known = ids.get(piece)
+                if known is None:
+                    found.extend(reversed(self.piece_ids(piece)))
+                else:
+                    found.append(known)
+                end -= len(piece)
+            found.reverse()
+            yield found
 
     def piece_ids(self, piece: str) -> list[int]:
         """A character outside the vocabulary is written as its bytes."""
-        known = self.ids.get(piece)
-        return [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+        return [self.byte_ids[b] for b in piece.encode()]
 
     def encode(self, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, and where each text starts (with the end of the last)."""
