@@ -1,6 +1,7 @@
 """Command line: run the light-population job.
 
-    python -m gridlight TABLES_DIR TARGET [--format parquet|json|orc] [--formula as_written|apportioned] [--compat]
+    python -m gridlight TABLES_DIR TARGET [--overlay FOLDER] [--light FOLDER] [--population FOLDER]
+        [--format FORMAT] [--option KEY=VALUE]... [--formula as_written|apportioned] [--compat]
 
 or the same arguments after ``spark-submit gridlight/__main__.py``.
 TABLES_DIR holds the decoded input tables; TARGET receives the documents
@@ -15,19 +16,27 @@ from pyspark.sql import SparkSession
 
 from gridlight.functions.ratios import FORMULAS
 from gridlight.plans import etl
-from gridlight.sinks.documents import PATH_FORMATS
+from gridlight.tables import DEFAULT_LAYOUT, InputLayout
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="gridlight", description="Light-to-population documents per overlay fragment.")
     parser.add_argument("tables_dir", help="folder with the fragments, dbf_fields, light_lines, pop_lines and folder_files tables")
     parser.add_argument("target", help="where the documents are written")
-    parser.add_argument("--format", default="parquet", choices=PATH_FORMATS)
+    parser.add_argument("--overlay", default=DEFAULT_LAYOUT.overlay, help="folder of the overlay shapefiles")
+    parser.add_argument("--light", default=DEFAULT_LAYOUT.light, help="folder of the night-light tiles")
+    parser.add_argument("--population", default=DEFAULT_LAYOUT.pop, help="folder of the population tiles")
+    parser.add_argument("--format", default="parquet", help="parquet, json, orc or the name of a connector")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of the format's writer and reader")
     parser.add_argument("--formula", default="as_written", choices=FORMULAS)
     parser.add_argument("--compat", action="store_true", help="positional CSV union, blank ids as 0, values by declared DBF type")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("gridlight-light-population").getOrCreate()
-    docs = etl.run(spark, args.tables_dir, args.target, fmt=args.format, formula=args.formula, compat=args.compat)
+    docs = etl.run(
+        spark, args.tables_dir, args.target, fmt=args.format, formula=args.formula, compat=args.compat,
+        layout=InputLayout(args.overlay, args.light, args.population),
+        options=dict(option.split("=", 1) for option in args.option),
+    )
     print(f"{docs.count()} documents written to {args.target}")
 
 

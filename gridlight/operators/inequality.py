@@ -4,11 +4,11 @@ For values sorted ascending, ``sum_ij |x_i - x_j| = 2 * sum_i (2i - n - 1) x_i``
 so ``gini = sum_ij |x_i - x_j| / (2 n^2 mean) = 2 sum_i i x_i / (n sum x) - (n + 1) / n``.
 Only ranks are needed, never pairs.
 
-``gini_exact`` ranks by a global sort: Spark range-partitions on
-``(group, value)``, so a group holding a third of all rows still spreads over
-many tasks.  Each task reports, per group it holds, the count, the sum and the
-rank-weighted sum of its rows; a small table of those chunks (at most one row
-per task and group) gives every chunk its rank offset.
+``gini_exact`` counts equal values first and then ranks the distinct ones.  Spark
+range-partitions them on ``(group, value)``, so a group holding a third of all
+rows still spreads over many tasks, and a value that fills half a group is one
+row.  Each range and group reports its count, its sum and its rank-weighted sum;
+a small table of those chunks gives every chunk its rank offset.
 
 ``gini_approx`` skips the sort: values fall into logarithmic bins of relative
 width ``alpha`` and each bin is summed map-side.  All values of a bin get its
@@ -37,24 +37,19 @@ def _finish(per_group: DataFrame, group_cols) -> DataFrame:
 
 def gini_exact(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """Exact Gini of ``value`` per group; NULL values must be filtered out beforehand."""
-    ordered = df.select(*group_cols, F.col(value).cast("double").alias("_x")).orderBy(*group_cols, "_x")
-    indexed = ordered.select(
-        *group_cols,
-        "_x",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).withColumn("_local", F.col("_id") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    chunks = indexed.groupBy(*group_cols, "_pid").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.sum("_x").alias("_sx"),
-        F.min("_local").alias("_first"),
-        F.sum(F.col("_x") * F.col("_local").cast("double")).alias("_sxl"),
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_x")).groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = values.repartitionByRange(*group_cols, "_x").withColumn("_chunk", F.spark_partition_id())
+    smaller = Window.partitionBy(*group_cols, "_chunk").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
+    # n equal values after b smaller ones have the mean rank b + (n + 1) / 2
+    n = F.col("_n").cast("double")
+    mean_rank = F.col("_before").cast("double") + (n + F.lit(1.0)) / F.lit(2.0)
+    chunks = ranked.groupBy(*group_cols, "_chunk").agg(
+        F.sum("_n").alias("_cnt"), F.sum(F.col("_x") * n).alias("_sx"), F.sum(F.col("_x") * n * mean_rank).alias("_own")
     )
-    # Rank of a row = rows of its group in earlier chunks + its position in its chunk.
-    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    local_rank_sum = F.col("_sxl") - (F.col("_first") - F.lit(1)).cast("double") * F.col("_sx")
-    chunks = chunks.withColumn("_srx", F.col("_offset").cast("double") * F.col("_sx") + local_rank_sum)
+    earlier = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).cast("double")
+    chunks = chunks.withColumn("_srx", F.col("_own") + offset * F.col("_sx"))
     per_group = chunks.groupBy(*group_cols).agg(
         F.sum("_cnt").alias("n"), F.sum("_sx").alias("sx"), F.sum("_srx").alias("srx")
     )

@@ -46,38 +46,29 @@ def star_join(fragments: DataFrame, pop: DataFrame, light: DataFrame) -> DataFra
 
 # A cell key with at least this many fragment rows is joined on its own.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys, the most frequent ones, are handled apart (their list goes to the driver).
-MAX_HOT_KEYS = 10_000
+# The most frequent keys that a count looks at.  Any other key holds less than a
+# thousandth of the rows, which is no skew.
+LISTED_KEYS = 1_000
+# Keys that the sketch keeps counters for; more of them make counts sharper.
+TRACKED_KEYS = 10_000
 
 
-def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> dict[str, list]:
-    """Keys with at least ``hot_rows`` rows of ``big``, for several key sets in one job.
+def hot_keys(big: DataFrame, key_sets: dict[str, list], hot_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
+    """Keys with about ``hot_rows`` rows of ``big`` or more, most frequent first, for several key sets in one pass.
 
-    ``key_sets`` maps a name to a list of Columns.  Counting is a
-    map-side-combined aggregation; only keys over the threshold, at most the
-    ``max_hot_keys`` most frequent per set, reach the driver.  Any further ones
-    take the shuffle join, where adaptive execution splits them.
+    ``key_sets`` maps a name to a list of integer Columns.  Counts come from a
+    mergeable sketch, so no keys are shuffled.  A row with a NULL in its key
+    has none.
     """
-    parts = []
-    for name, cols in key_sets.items():
-        keyed = big.select(*[c.cast("long").alias(f"_k{i}") for i, c in enumerate(cols)])
-        for i in range(len(cols), 2):
-            keyed = keyed.withColumn(f"_k{i}", F.lit(None).cast("long"))
-        not_null = F.col("_k0").isNotNull() & (F.col("_k1").isNotNull() if len(cols) > 1 else F.lit(True))
-        parts.append(
-            keyed.where(not_null).groupBy("_k0", "_k1").count()
-            .where(F.col("count") >= hot_rows)
-            .orderBy(F.desc("count"), "_k0", "_k1")
-            .limit(max_hot_keys)
-            .select(F.lit(name).alias("_set"), "_k0", "_k1")
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    found: dict[str, list] = {name: [] for name in key_sets}
-    for r in rows.collect():
-        found[r["_set"]].append(tuple(r[f"_k{i}"] for i in range(len(key_sets[r["_set"]]))))
-    return found
+    sketches = []
+    for name, columns in key_sets.items():
+        key = F.concat(*[part for c in columns for part in (c.cast("long").cast("string"), F.lit(" "))])
+        sketches.append(F.call_function("approx_top_k", key, F.lit(LISTED_KEYS), F.lit(TRACKED_KEYS)).alias(name))
+    found = big.agg(*sketches).first()
+    return {
+        name: [tuple(map(int, key.split())) for key, rows in found[name] or [] if key is not None and rows >= hot_rows]
+        for name in key_sets
+    }
 
 
 def skew_aware_join(

@@ -36,13 +36,14 @@ def ratios_long(docs: DataFrame, keep=("nl_part",)) -> DataFrame:
 
 
 def nonfinite_ratio_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ratio: how many documents hold NULL, NaN, +inf, -inf or a finite value."""
-    long = ratios_long(_docs(spark, tables_dir), keep=()).withColumn("_c", value_class(F.col("value")))
-    return long.groupBy("ratio").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("_c") == c).alias(name) for c, name in
-          (("null", "nulls"), ("nan", "nans"), ("pos_inf", "pos_inf"), ("neg_inf", "neg_inf"), ("finite", "finite"))],
-    )
+    """Per ratio: how many documents hold NULL, NaN, +inf, -inf or a finite value; seven rows even without documents."""
+
+    def counts(ratio: str) -> dict:
+        kind = value_class(F.col(ratio))
+        names = {"nulls": "null", "nans": "nan", "pos_inf": "pos_inf", "neg_inf": "neg_inf", "finite": "finite"}
+        return {"ratio": F.lit(ratio), "rows": F.count(F.lit(1))} | {n: F.count_if(kind == c) for n, c in names.items()}
+
+    return common.totals_as_rows(_docs(spark, tables_dir), [], [counts(r) for r in RATIO_COLUMNS])
 
 
 def light_measures_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,33 +61,28 @@ def light_measures_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def light_tile_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per light tile, satellite and year: cells with a sum, the total light and the mean DN."""
-    cells = common.light_cells(_tables(spark, tables_dir))
-    entries = F.array(*[
-        F.struct(F.lit(s).alias("satellite"), F.lit(y).alias("year"),
-                 F.col(light_column(s, y, "sum")).alias("s"), F.col(light_column(s, y, "mean")).alias("m"))
-        for s, y in satellite_years()
-    ])
-    long = cells.select("part", F.explode(entries).alias("_e"))
-    return long.groupBy("part", F.col("_e.satellite").alias("satellite"), F.col("_e.year").alias("year")).agg(
-        F.count("_e.s").alias("cells"),
-        F.coalesce(F.sum("_e.s"), F.lit(0.0)).alias("light_sum"),
-        F.avg("_e.m").alias("mean_dn"),
-    )
+
+    def totals(satellite: str, year: int) -> dict:
+        light, mean = (F.col(light_column(satellite, year, stat)) for stat in ("sum", "mean"))
+        return {
+            "satellite": F.lit(satellite),
+            "year": F.lit(year),
+            "cells": F.count(light),
+            "light_sum": F.coalesce(F.sum(light), F.lit(0.0)),
+            "mean_dn": F.avg(mean),
+        }
+
+    return common.totals_as_rows(common.light_cells(_tables(spark, tables_dir)), ["part"], [totals(s, y) for s, y in satellite_years()])
 
 
 def population_tile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per population tile and census year: cells with a count, total population, empty cells."""
-    cells = common.pop_cells(_tables(spark, tables_dir))
-    entries = F.array(*[
-        F.struct(F.lit(year).alias("year"), F.col(pop_column(prefix, "sum")).alias("v"))
-        for year, prefix in CENSUS_YEARS
-    ])
-    long = cells.select("part", F.explode(entries).alias("_e"))
-    return long.groupBy("part", F.col("_e.year").alias("year")).agg(
-        F.count("_e.v").alias("cells"),
-        F.sum("_e.v").alias("population"),
-        F.count_if(F.col("_e.v") == F.lit(0.0)).alias("empty_cells"),
-    )
+
+    def totals(year: int, prefix: str) -> dict:
+        count = F.col(pop_column(prefix, "sum"))
+        return {"year": F.lit(year), "cells": F.count(count), "population": F.sum(count), "empty_cells": F.count_if(count == F.lit(0.0))}
+
+    return common.totals_as_rows(common.pop_cells(_tables(spark, tables_dir)), ["part"], [totals(y, p) for y, p in CENSUS_YEARS])
 
 
 # Satellites that observed the same years: (earlier, later, shared years).
@@ -98,20 +94,22 @@ SATELLITE_PAIRS = (
 
 def satellite_pair_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per light tile and shared year: both satellites' light totals, difference and ratio."""
+
+    def totals(sat_a: str, sat_b: str, year: int) -> dict:
+        a, b = (F.col(light_column(s, year, "sum")) for s in (sat_a, sat_b))
+        counted = a.isNotNull() & b.isNotNull()
+        return {
+            "year": F.lit(year),
+            "sat_a": F.lit(sat_a),
+            "sat_b": F.lit(sat_b),
+            "cells": F.count_if(counted),
+            "sum_a": F.coalesce(F.sum(F.when(counted, a)), F.lit(0.0)),
+            "sum_b": F.coalesce(F.sum(F.when(counted, b)), F.lit(0.0)),
+        }
+
     cells = common.light_cells(_tables(spark, tables_dir))
-    entries = F.array(*[
-        F.struct(F.lit(y).alias("year"), F.lit(a).alias("sat_a"), F.lit(b).alias("sat_b"),
-                 F.col(light_column(a, y, "sum")).alias("a"), F.col(light_column(b, y, "sum")).alias("b"))
-        for a, b, years in SATELLITE_PAIRS for y in years
-    ])
-    long = cells.select("part", F.explode(entries).alias("_e")).select("part", "_e.*")
-    counted = F.col("a").isNotNull() & F.col("b").isNotNull()
-    agg = long.groupBy("part", "year", "sat_a", "sat_b").agg(
-        F.count_if(counted).alias("cells"),
-        F.coalesce(F.sum(F.when(counted, F.col("a"))), F.lit(0.0)).alias("sum_a"),
-        F.coalesce(F.sum(F.when(counted, F.col("b"))), F.lit(0.0)).alias("sum_b"),
-    )
-    return agg.select(
+    found = common.totals_as_rows(cells, ["part"], [totals(a, b, y) for a, b, years in SATELLITE_PAIRS for y in years])
+    return found.select(
         "part", "year", "sat_a", "sat_b", "cells", "sum_a", "sum_b",
         (F.col("sum_b") - F.col("sum_a")).alias("diff"),
         F.when(F.col("sum_a") != F.lit(0.0), F.col("sum_b") / F.col("sum_a")).alias("ratio"),
@@ -122,19 +120,20 @@ def light_per_capita_by_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per light tile and ratio spec: apportioned light, people and light per person."""
     t = _tables(spark, tables_dir)
     joined = joined_cells(common.fragments(t), common.pop_cells(t), common.light_cells(t), key_source=common.fragment_keys(t))
-    area, nl_area, pop_area = F.col("int_area"), F.col("nl_area"), F.col("pop_area")
-    entries = F.array(*[
-        F.struct(F.lit(out).alias("ratio"),
-                 light_share(F.col(f"`{light}`"), area, nl_area).alias("l"),
-                 people(F.col(f"`{pop}`"), area, pop_area).alias("p"))
-        for out, light, pop in RATIO_SPECS
-    ])
-    long = joined.select("nl_part", F.explode(entries).alias("_e")).select("nl_part", "_e.*")
-    long = long.where(is_finite(F.col("l")) & is_finite(F.col("p")))
-    agg = long.groupBy("nl_part", "ratio").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("l").alias("light"), F.sum("p").alias("people")
-    )
-    return agg.withColumn("per_capita", F.when(F.col("people") != F.lit(0.0), F.col("light") / F.col("people")))
+
+    def totals(ratio: str, light_name: str, pop_name: str) -> dict:
+        light = light_share(F.col(f"`{light_name}`"), F.col("int_area"), F.col("nl_area"))
+        persons = people(F.col(f"`{pop_name}`"), F.col("int_area"), F.col("pop_area"))
+        finite = is_finite(light) & is_finite(persons)
+        return {
+            "ratio": F.lit(ratio),
+            "rows": F.count_if(finite),
+            "light": F.sum(F.when(finite, light)),
+            "people": F.sum(F.when(finite, persons)),
+        }
+
+    found = common.totals_as_rows(joined, ["nl_part"], [totals(*spec) for spec in RATIO_SPECS]).where(F.col("rows") > 0)
+    return found.withColumn("per_capita", F.when(F.col("people") != F.lit(0.0), F.col("light") / F.col("people")))
 
 
 def _finite_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,15 +152,15 @@ def approx_light_gini_by_tile(spark: SparkSession, tables_dir: str, alpha: float
 
 
 def approx_ratio_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """p10, p50, p90 of each ratio's finite values, rank error about 1/accuracy of n."""
-    long = ratios_long(_docs(spark, tables_dir), keep=())
-    finite = is_finite(F.col("value"))
-    v = F.when(finite, F.col("value"))
-    q = F.percentile_approx(v, [0.1, 0.5, 0.9], accuracy)
-    return long.groupBy("ratio").agg(F.count_if(finite).alias("n"), q.alias("_q")).select(
-        "ratio", "n",
-        F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
-    )
+    """p10, p50, p90 of each ratio's finite values, rank error about 1/accuracy of n; NULL where there are none."""
+
+    def quantiles(ratio: str) -> dict:
+        finite = is_finite(F.col(ratio))
+        values = F.when(finite, F.col(ratio))
+        return {"ratio": F.lit(ratio), "n": F.count_if(finite), "q": F.percentile_approx(values, [0.1, 0.5, 0.9], accuracy)}
+
+    found = common.totals_as_rows(_docs(spark, tables_dir), [], [quantiles(r) for r in RATIO_COLUMNS])
+    return found.select("ratio", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))])
 
 
 def approx_distinct_cells(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

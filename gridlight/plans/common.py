@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.session import checkpoint_dir
@@ -26,8 +26,14 @@ def overlay_records(tables: InputTables) -> DataFrame:
     return rec.where(is_direct_child(F.col("src_file"), tables.layout.overlay) & F.col("src_file").endswith(".shp"))
 
 
-def light_cells(tables: InputTables, positional: bool = False, file_count: int | None = None) -> DataFrame:
-    return csv_tiles.light_cells(tables.light_lines(), tables.layout.light, positional, file_count)
+def light_cells(
+    tables: InputTables, positional: bool = False, file_count: int | None = None, tile: int | None = None
+) -> DataFrame:
+    """Cells of all light tiles, or of one, whose lines are then picked by file name before they are parsed."""
+    lines = tables.light_lines()
+    if tile is not None:
+        lines = lines.where(F.col("src_file").rlike(rf"(^|\D)0*{int(tile)}\.csv$"))
+    return csv_tiles.light_cells(lines, tables.layout.light, positional, file_count)
 
 
 def pop_cells(tables: InputTables, positional: bool = False, file_count: int | None = None) -> DataFrame:
@@ -68,3 +74,14 @@ def check_input_folders(tables: InputTables) -> dict[str, int]:
 
 def open_tables(spark: SparkSession, tables_dir: str, layout: InputLayout = DEFAULT_LAYOUT) -> InputTables:
     return InputTables(spark, tables_dir, layout)
+
+
+def totals_as_rows(df: DataFrame, keys: list[str], entries: list[dict[str, Column]]) -> DataFrame:
+    """One row per key and entry; an entry maps column names to aggregates, the same names in each.
+
+    All entries are aggregated side by side and only the totals become rows, so
+    no input row is repeated.  Without keys there is a row per entry even if
+    ``df`` is empty.
+    """
+    held = [F.struct(*[c.alias(n) for n, c in entry.items()]).alias(f"_entry{i}") for i, entry in enumerate(entries)]
+    return df.groupBy(*keys).agg(*held).select(*keys, F.inline(F.array(*[f"_entry{i}" for i in range(len(entries))])))

@@ -74,17 +74,22 @@ def documents(
 
 
 def documents_from_tables(
-    tables: InputTables, formula: str = "as_written", compat: bool = False, check: bool = True
+    tables: InputTables, formula: str = "as_written", compat: bool = False, check: bool = True, tile: int | None = None
 ) -> DataFrame:
+    """Documents of the stored tables; with ``tile`` only those of one light tile, from its own records and lines."""
     counts = common.check_input_folders(tables) if check else {}
     lay = tables.layout
+    frags, keys = common.fragments(tables, compat=compat), common.fragment_keys(tables)
+    if tile is not None:
+        frags, keys = (df.where(F.col("nl_part") == F.lit(int(tile))) for df in (frags, keys))
     return documents(
         tables.spark,
-        common.fragments(tables, compat=compat),
+        frags,
         common.pop_cells(tables, positional=compat, file_count=counts.get(lay.pop)),
-        common.light_cells(tables, positional=compat, file_count=counts.get(lay.light)),
+        common.light_cells(tables, positional=compat, file_count=counts.get(lay.light), tile=tile),
         formula,
-        key_source=common.fragment_keys(tables),
+        # compat mode has ids of its own (0 for blank ones), so they are counted as it types them
+        key_source=None if compat else keys,
     )
 
 
@@ -97,19 +102,37 @@ def run(
     compat: bool = False,
     layout: InputLayout = DEFAULT_LAYOUT,
     name: str = "light_population_etl",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run the job end to end: write the documents to ``target`` and return them as read back."""
+    """Run the job end to end: write the documents to ``target`` and return them as read back.
+
+    ``layout`` names the three input folders; one without input files is an
+    error that names it.  ``fmt`` may be any format that the session knows, and
+    ``options`` go to its writer and reader.
+    """
     tables = common.open_tables(spark, tables_dir, layout)
     docs = documents_from_tables(tables, formula, compat)
     schema: StructType = docs.schema
     target = common.output_location(spark, name, target)
-    write_documents(docs, target, fmt)
-    return read_documents(spark, target, schema, fmt)
+    write_documents(docs, target, fmt, options)
+    return read_documents(spark, target, schema, fmt, options)
 
 
-def light_population_etl(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """One document per fragment with the seven area-weighted ratios (left-to-right formula)."""
-    return run(spark, tables_dir, target, fmt)
+def light_population_etl(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    overlay: str = DEFAULT_LAYOUT.overlay,
+    light: str = DEFAULT_LAYOUT.light,
+    pop: str = DEFAULT_LAYOUT.pop,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """One document per fragment with the seven area-weighted ratios (left-to-right formula).
+
+    ``overlay``, ``light`` and ``pop`` are the input folders.
+    """
+    return run(spark, tables_dir, target, fmt, layout=InputLayout(overlay, light, pop), options=options)
 
 
 def light_population_etl_apportioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -127,8 +150,8 @@ def tile_documents(spark: SparkSession, tables_dir: str, tile: int | None = None
     """Documents of one night-light tile; by default the tile with the most documents
     (ties to the smallest id)."""
     tables = common.open_tables(spark, tables_dir)
-    docs = documents_from_tables(tables)
     if tile is None:
+        docs = documents_from_tables(tables)
         top = (
             docs.groupBy("nl_part").count()
             .orderBy(F.desc("count"), F.asc("nl_part"))
@@ -137,7 +160,7 @@ def tile_documents(spark: SparkSession, tables_dir: str, tile: int | None = None
         if top is None:
             return docs.limit(0)
         tile = top["nl_part"]
-    return docs.where(F.col("nl_part") == F.lit(int(tile)))
+    return documents_from_tables(tables, tile=int(tile))
 
 
 def _documents_sql(formula: str) -> str:

@@ -42,37 +42,30 @@ def unmatched_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     frag = features.typed_fragment_keys(common.overlay_records(t))
     pop = _cell_keys(common.pop_cells(t), "_po", "_pp", "_has_pop")
     light = _cell_keys(common.light_cells(t), "_lo", "_lp", "_has_light")
+    # rows without an id match nothing, so they skip the joins, where they would all meet in one task
+    any_null = F.col("nl_obs").isNull() | F.col("nl_part").isNull() | F.col("pop_obs").isNull() | F.col("pop_part").isNull()
+    no_id = frag.where(any_null).select("src_file", "record_no", F.lit("null_id").alias("reason"))
+    frag = frag.where(~any_null)
     j = frag.join(
         pop, (frag.pop_obs == pop._po) & (frag.pop_part.cast("long") == pop._pp), "left"
     )
     j = j.join(light, (j.nl_obs == light._lo) & (j.nl_part.cast("long") == light._lp), "left")
-    any_null = F.col("nl_obs").isNull() | F.col("nl_part").isNull() | F.col("pop_obs").isNull() | F.col("pop_part").isNull()
-    reason = (
-        F.when(any_null, F.lit("null_id"))
-        .when(F.col("_has_pop").isNull(), F.lit("no_population_cell"))
-        .when(F.col("_has_light").isNull(), F.lit("no_light_cell"))
-    )
-    return j.select("src_file", "record_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    reason = F.when(F.col("_has_pop").isNull(), F.lit("no_population_cell")).when(F.col("_has_light").isNull(), F.lit("no_light_cell"))
+    return no_id.unionByName(j.select("src_file", "record_no", reason.alias("reason")).where(F.col("reason").isNotNull()))
 
 
 def duplicate_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of records in one file with equal shape and attributes: first record and size.
 
-    A first pass groups a 64-bit hash of shape and attributes per file, so
-    only narrow columns are shuffled.  Records in a group of two or more are
-    then compared exactly (rings point by point, attributes as text, NULL equal
-    to NULL), which removes any hash collision.
+    Records are grouped by a SHA-256 digest of their shape and attributes, so
+    rings are read once and never shuffled.  In the digested text absent
+    values differ from empty ones.
     """
     rec = features.centroid_records(common.overlay_records(_tables(spark, tables_dir)))
-    keys = ["shape_type", "rings"] + features.attribute_columns(rec)
-    hashed = rec.withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
-    candidates = (
-        hashed.groupBy("src_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2).select("src_file", "_h")
-    )
-    repeated = hashed.join(bounded_broadcast(candidates), ["src_file", "_h"], "left_semi")
+    content = F.to_json(F.struct("shape_type", "rings", *features.attribute_columns(rec)))
     return (
-        repeated.groupBy("src_file", "_h", *keys)
+        rec.select("src_file", "record_no", F.unhex(F.sha2(content, 256)).alias("digest"))
+        .groupBy("src_file", "digest")
         .agg(F.min("record_no").alias("first_record"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("src_file", "first_record", "copies")
@@ -143,21 +136,26 @@ def shape_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coercion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per overlay file and attribute: records, blank values and unusable values."""
-    rec = features.centroid_records(common.overlay_records(_tables(spark, tables_dir)))
-    fields = ("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "nl_area", "pop_area")
-    per_field = []
-    for n in fields:
-        text = F.col(n).cast("string")
+    """Per overlay file and attribute: records with a centroid, blank values and unusable values.
+
+    A file without such records appears with zeros.
+    """
+    records = common.overlay_records(_tables(spark, tables_dir))
+    used = F.coalesce(features.has_centroid(), F.lit(False))
+
+    def counts(field: str) -> dict:
+        text = F.col(field).cast("string")
         blank = coercion.is_blank(text)
-        typed = coercion.coerce_id(text) if n in coercion.ID_FIELDS else coercion.as_number(text)
-        per_field.append(F.struct(F.lit(n).alias("field"), blank.alias("blank"), (~blank & typed.isNull()).alias("invalid")))
-    long = rec.select("src_file", F.explode(F.array(*per_field)).alias("v"))
-    return long.groupBy("src_file", F.col("v.field").alias("field")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("v.blank")).alias("blank"),
-        F.count_if(F.col("v.invalid")).alias("invalid"),
-    )
+        typed = coercion.coerce_id(text) if field in coercion.ID_FIELDS else coercion.as_number(text)
+        return {
+            "field": F.lit(field),
+            "records": F.count_if(used),
+            "blank": F.count_if(used & blank),
+            "invalid": F.count_if(used & ~blank & typed.isNull()),
+        }
+
+    fields = ("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "nl_area", "pop_area")
+    return common.totals_as_rows(records, ["src_file"], [counts(n) for n in fields])
 
 
 def centroid_outside_polygon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,8 +256,9 @@ def late_tile_deliveries(spark: SparkSession, tables_dir: str, cutoff: str = "20
         .where(F.col("source").isNotNull() & (F.col("modified") > F.to_timestamp(F.lit(cutoff))))
     )
     counts = (
-        _input_lines(t).where(F.col("line_no") > 1)
-        .groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("lines"))
+        _input_lines(t).where(F.col("line_no") > 1).withColumnRenamed("src_file", "path")
+        .join(bounded_broadcast(late.select("path")), "path", "left_semi")
+        .groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
     )
     return late.join(counts, "path", "left").select(
         "path", "source", tile_id(F.col("path")).alias("part"), "modified",
@@ -416,9 +415,11 @@ GROUP BY src_file, shape_type, rings, {attrs} HAVING count(*) >= 2""",
 f AS (SELECT src_file, {layout} AS layout FROM t GROUP BY src_file)
 SELECT layout, count(*) AS files FROM f GROUP BY layout""",
         "COERCION_REPORT_SQL": f"""WITH {v.CENTROID_RECORDS_SQL},
-c AS ({' UNION ALL '.join(checks)})
-SELECT src_file, field, count(*) AS records, count(*) FILTER (WHERE blank) AS blank,
-  count(*) FILTER (WHERE invalid) AS invalid FROM c GROUP BY ALL""",
+c AS ({' UNION ALL '.join(checks)}),
+files AS (SELECT DISTINCT src_file FROM fragments WHERE regexp_full_match(src_file, '{v.OVERLAY}/[^/]+\\.shp')),
+fields AS (SELECT unnest(['nl_obs', 'nl_part', 'pop_obs', 'pop_part', 'int_area', 'nl_area', 'pop_area']) AS field)
+SELECT src_file, field, count(c.blank) AS records, count(*) FILTER (WHERE c.blank) AS blank,
+  count(*) FILTER (WHERE c.invalid) AS invalid FROM files CROSS JOIN fields LEFT JOIN c USING (src_file, field) GROUP BY ALL""",
         "UNUSED_CELLS_SQL": f"""WITH {v.TYPED_FRAGMENTS_SQL},
 {v.LIGHT_CELLS_SQL},
 {v.POP_CELLS_SQL},

@@ -64,6 +64,8 @@ def write_documents(df: DataFrame, target: str, fmt: str = "parquet", options: d
         version = new_version_path(target)
         df.write.format(fmt).options(**options).mode("errorifexists").save(version)
         return version
+    if "path" in {name.lower() for name in options}:
+        raise ValueError(f"format {fmt} would overwrite a folder in place; use one of {', '.join(PATH_FORMATS)}")
     df.write.format(fmt).options(**options).mode("overwrite").save()
     return target
 

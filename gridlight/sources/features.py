@@ -52,6 +52,11 @@ def polygon_records(records: DataFrame) -> DataFrame:
     return live_records(records).where(F.col("shape_type").isin(*POLYGON_TYPES))
 
 
+def has_centroid() -> Column:
+    """True for the records that ``centroid_records`` keeps."""
+    return ~F.col("deleted") & F.col("shape_type").isin(*POLYGON_TYPES) & has_points(F.col("rings"))
+
+
 def centroid_records(records: DataFrame) -> DataFrame:
     """Polygon records that have at least one point, so that a centroid exists."""
     return polygon_records(records).where(has_points(F.col("rings")))

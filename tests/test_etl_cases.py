@@ -2,9 +2,14 @@
 
 from collections import Counter
 
-from gridlight.plans import etl
+import pytest
+from pyspark.sql import functions as F
+
+from gridlight.plans import aggregates, etl, reports
 from gridlight.sources import csv_tiles, features
 
+from .conftest import TABLES, sf_dir
+
 LIGHT_HEADER = "obs," + ",".join(csv_tiles.LIGHT_MEASURES)
 POP_HEADER = "obs," + ",".join(csv_tiles.POP_MEASURES)
 RECORD_SCHEMA = (
@@ -69,3 +74,37 @@ def test_join_semantics(spark):
     assert docs.columns[:8] == ["nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_part", "geometry", "pop_obs"]
     assert docs.columns[-7:] == ["gini90_F10", "gini95_F12", "gini00_F14", "gini00_F15", "gini05_F15", "gini05_F16", "gini10_F18"]
     assert not [c for c in docs.columns if c.startswith("F") or c in ("obs", "part")]
+
+
+def stored_tables(spark, folder, **changed):
+    """A copy of the smallest tables in ``folder`` with some of them changed."""
+    for name in TABLES:
+        df = spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet")
+        changed.get(name, lambda df: df)(df).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_reports_keep_their_rows_without_documents(spark, tmp_path):
+    one = "/data/overlay/overlay_tile_1.shp"
+    null_shapes = lambda df: df.limit(3).withColumns({"shape_type": F.lit(0), "rings": F.lit(None).cast(df.schema["rings"].dataType), "src_file": F.lit(one)})
+    d = stored_tables(spark, tmp_path, fragments=null_shapes)
+    counts = aggregates.nonfinite_ratio_counts(spark, d).collect()
+    assert len(counts) == 7 and all(r["rows"] == r["finite"] == r["nulls"] == 0 for r in counts)
+    quantiles = aggregates.approx_ratio_quantiles(spark, d).collect()
+    assert len(quantiles) == 7 and all(r["n"] == 0 and r["p50"] is None for r in quantiles)
+    fields = reports.coercion_report(spark, d).collect()
+    assert len(fields) == 7 and {(r["src_file"], r["records"], r["blank"], r["invalid"]) for r in fields} == {(one, 0, 0, 0)}
+
+
+def test_job_takes_its_three_folders_and_names_an_empty_one(spark, tmp_path):
+    d = sf_dir("sf0.001")
+    for folder in ("overlay", "light", "pop"):
+        with pytest.raises(ValueError, match="/data/nowhere"):
+            etl.light_population_etl(spark, d, str(tmp_path / "out"), **{folder: "/data/nowhere"})
+    docs = etl.light_population_etl(spark, d, str(tmp_path / "out"), options={"compression": "gzip"})
+    assert docs.count() > 0 and all(f.endswith(".gz.parquet") for f in docs.inputFiles())
+
+
+def test_documents_of_one_tile_read_only_its_records_and_lines(spark):
+    plan = etl.tile_documents(spark, sf_dir("sf0.001"), tile=3828)._jdf.queryExecution().optimizedPlan().toString()
+    assert "0*3828" in plan and "= 3828" in plan

@@ -19,6 +19,7 @@ def sample():
     # one hot group holding most rows, spread over many sort partitions
     rows += [("hot", rnd.lognormvariate(0, 2)) for _ in range(3000)]
     rows += [("ties", v) for v in [1.0] * 50 + [2.0] * 50]
+    rows += [("mostly zeros", v) for v in [0.0] * 900 + [-0.0] * 100 + [rnd.random() for _ in range(300)]]
     rows += [("zeros", 0.0) for _ in range(5)]
     rows += [("one", 3.5)]
     rows += [(f"g{i}", rnd.random() * 10) for i in range(40) for _ in range(rnd.randint(1, 30))]

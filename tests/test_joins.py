@@ -41,13 +41,13 @@ def test_star_join_can_be_stored(spark, tmp_path):
     assert len(set(joined.columns)) == len(joined.columns)
 
 
-def test_only_the_most_frequent_hot_keys_are_listed(spark):
+def test_hot_keys_come_most_frequent_first_and_skip_nulls(spark):
     from pyspark.sql import functions as F
 
     from gridlight.operators.joins import hot_keys
 
-    big = spark.createDataFrame([(k, 1) for k in range(5) for _ in range(k + 1)], "obs int, part int")
-    assert hot_keys(big, {"k": [F.col("obs"), F.col("part")]}, hot_rows=2, max_hot_keys=2) == {"k": [(4, 1), (3, 1)]}
+    big = spark.createDataFrame([(k, 1) for k in range(5) for _ in range(k + 1)] + [(None, 1)] * 9, "obs int, part int")
+    assert hot_keys(big, {"k": [F.col("obs"), F.col("part")]}, hot_rows=4) == {"k": [(4, 1), (3, 1)]}
 
 
 def test_statistics_tables_can_be_written_again(spark, tmp_path):
