@@ -60,23 +60,32 @@ class PieceTokenizer:
         # line ends are in no piece, so they separate words like spaces do
         self.split = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces that are left after merging the best-scoring neighbours again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+    def merges_apart(self, a: str, b: str) -> bool:
+        """Whether merging the best-scoring neighbours of ``a + b`` again and again leaves ``a`` and ``b``."""
+        score, none = self.scores.get, -np.inf
+        parts, border = [*a, *b], len(a) - 1  # the pair of parts that lies across the border
+        gain = [score(x + y, none) for x, y in zip(parts, parts[1:])]
+        while (best := max(gain)) != none:
+            at = gain.index(best)
+            if at == border:
+                return False
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del gain[at]
+            border -= at < border
+            if at:
+                gain[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(gain):
+                gain[at] = score(parts[at] + parts[at + 1], none)
+        return len(parts) == 2
 
     def stay_apart(self, a: str, b: str) -> bool:
+        """``merges_apart``, remembered."""
         key = (a, b)
         known = self.apart.get(key)
         if known is None:
             if len(self.apart) > 4 * REMEMBERED_WORDS:
                 self.apart.clear()
-            known = self.apart[key] = self.merge(a + b) == [a, b]
+            known = self.apart[key] = self.merges_apart(a, b)
         return known
 
     def segment(self, words: list[str]) -> Iterator[list[int]]:
