@@ -52,9 +52,10 @@ class PieceTokenizer:
                 self.ids[piece] = i
                 self.scores[piece] = model.get_score(i)
                 self.bytes.append(piece.replace(SPACE, " ").encode())
-        self.longest: dict[str, int] = {}  # longest piece by last character
+        self.longest: dict[str, int] = {}  # longest piece by its last three characters
         for piece in self.ids:
-            self.longest[piece[-1]] = max(len(piece), self.longest.get(piece[-1], 1))
+            if len(piece) > 2:
+                self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 0))
         self.apart: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
         # line ends are in no piece, so they separate words like spaces do
@@ -96,7 +97,7 @@ class PieceTokenizer:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest.get(word[end - 1], 1)), end):
+                for start in range(max(0, end - longest.get(word[max(0, end - 3) : end], 2)), end):
                     piece = word[start:end]
                     if piece in ids or end - start == 1:
                         if start == 0:
