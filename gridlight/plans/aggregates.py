@@ -152,14 +152,16 @@ def approx_light_gini_by_tile(spark: SparkSession, tables_dir: str, alpha: float
 
 
 def approx_ratio_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """p10, p50, p90 of each ratio's finite values, rank error about 1/accuracy of n; NULL where there are none."""
-
-    def quantiles(ratio: str) -> dict:
-        finite = is_finite(F.col(ratio))
-        values = F.when(finite, F.col(ratio))
-        return {"ratio": F.lit(ratio), "n": F.count_if(finite), "q": F.percentile_approx(values, [0.1, 0.5, 0.9], accuracy)}
-
-    found = common.totals_as_rows(_docs(spark, tables_dir), [], [quantiles(r) for r in RATIO_COLUMNS])
+    """p10, p50, p90 of each ratio's finite values, rank error about 1/accuracy of n; NULL where there are none.
+
+    Grouped by ratio, since the sketches of all tasks and ratios together
+    would be much for one task.
+    """
+    none = spark.createDataFrame([(r, None) for r in RATIO_COLUMNS], "ratio string, value double")  # a row for each ratio, even without documents
+    long = ratios_long(_docs(spark, tables_dir), keep=()).unionByName(none)
+    finite = is_finite(F.col("value"))
+    q = F.percentile_approx(F.when(finite, F.col("value")), [0.1, 0.5, 0.9], accuracy)
+    found = long.groupBy("ratio").agg(F.count_if(finite).alias("n"), q.alias("q"))
     return found.select("ratio", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))])
 
 
