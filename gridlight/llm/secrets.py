@@ -43,6 +43,20 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key from its BEGIN line to its END line.  Without an END line it goes
+# on over encryption headers and base64 runs that are long, padded or end a line.
+# Line breaks may be written as \n, and lines may be quoted or indented.
+# Possessive repeats keep the stack flat on long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nr]|[\s\\>#*|\"',])*+"
+    r"(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+"
+    r"|[A-Za-z0-9+/=]{16,}+"
+    r"|[A-Za-z0-9+/]++=++"
+    r"|[A-Za-z0-9+/]++(?=[\x20\t\"',]*+(?:[\r\n\\]|\z))))*+)"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -52,7 +66,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, version=2),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
