@@ -122,23 +122,21 @@ def fit_temperature(scores: np.ndarray, label: np.ndarray) -> float:
 def train_language(docs: DataFrame, max_rows: int = 6000, max_chars: int = 20_000) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
-    Document frequencies cover all of ``docs``.  The weights are fitted on at
-    most ``max_rows`` of them, of at most ``max_chars`` characters each, picked
-    by a hash of the id; one in ten of these only sets the temperature.
+    Document frequencies cover all of ``docs``, and so do the languages.  The
+    weights are fitted on a sample of about ``max_rows`` that holds rows of each
+    language, from the first ``max_chars`` characters of each text; every tenth
+    row of a language only sets the temperature.
     """
     docs = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     idf = inverse_document_frequency(docs)
-    picked = (
-        docs.where((F.length("text") > 0) & (F.length("text") <= max_chars))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", F.xxhash64("text"))
-        .limit(max_rows)
-        .toArrow()
-    )
-    held = [(v.encode(), lang) for v, lang in zip(picked["text"].to_pylist(), picked["lang"].to_pylist())]
+    begun = docs.where(F.length("text") > 0).withColumn("text", F.substring("text", 1, max_chars))
+    picked = texts.sample_by(begun, ["lang"], max_rows).select("place", "lang", "text").toArrow().to_pydict()
+    order = sorted(zip(picked["place"], picked["lang"], picked["text"]), key=lambda x: (x[0] % 10 == 0, x))
+    held = [(v.encode(), lang) for _, lang, v in order]
     languages = sorted({lang for _, lang in held}) or [UNDETERMINED]
     rows = SparseRows.stack([tf_idf(v, idf) for v, _ in held])
     label = np.array([languages.index(lang) for _, lang in held], np.int64)
-    cut = len(held) - len(held) // 10
+    cut = sum(place % 10 != 0 for place, _, _ in order)
     fitted = SparseRows(rows.starts[: cut + 1], rows.features, rows.values)
     weight, bias = fit_ftrl(fitted, label[:cut], len(languages))
     unseen = np.array([rows.row(i)[1] @ weight[rows.row(i)[0]] + bias for i in range(cut, len(held))])
