@@ -5,6 +5,9 @@ over indicators of the character n-grams that mark it, and over the
 probabilities of the categories before it.  While fitting, those earlier
 probabilities are out-of-fold predictions, so a later model sees them with the
 errors they will have on new texts.
+
+Long texts are scored in overlapping passages, since marks add up: over a whole
+book, chance alone would bring enough of them together.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.llm import texts
-from gridlight.llm.grams import gram_hashes, gram_set, sigmoid
+from gridlight.llm.grams import gram_hashes, sigmoid
 
-GRAM_BITS = 18
+GRAM_BITS = 22
 GRAMS = (5, 6)
+# Bytes of a passage, and how many of them the next one repeats.
+PASSAGE, OVERLAP = 8000, 2000
 # An n-gram marks a category if this many texts hold it and the texts of the
 # category hold it more often than chance by this many standard deviations.
 MIN_TEXTS, MIN_DEVIATIONS, MAX_MARKS = 6, 5.0, 800
@@ -49,9 +54,14 @@ class ToxicityChain:
         self.at = [np.searchsorted(self.known, m) + 1 for m in marks]
 
     def probabilities(self, text: bytes) -> list[float]:
-        """Probability of each category, in chain order."""
+        """Probability of each category, in chain order: the highest that any passage of the text has."""
+        text = normalised(text)
+        starts = range(0, max(1, len(text) - OVERLAP), PASSAGE - OVERLAP)
+        return np.max([self.passage_probabilities(text[s : s + PASSAGE]) for s in starts], axis=0).tolist()
+
+    def passage_probabilities(self, passage: bytes) -> list[float]:
         seen = np.zeros(len(self.known) + 1, np.float32)
-        for h in gram_hashes(normalised(text), GRAMS, GRAM_BITS):
+        for h in gram_hashes(passage, GRAMS, GRAM_BITS):
             found = self.place[h]
             seen[found[found > 0]] = 1
         earlier: list[float] = []
@@ -66,6 +76,11 @@ def normalised(text: bytes) -> bytes:
     return b" " + b" ".join(text.lower().split())
 
 
+def gram_ids(text: bytes) -> np.ndarray:
+    """Ids of the n-grams that occur in a text, in ascending order."""
+    return np.unique(np.concatenate([*gram_hashes(normalised(text), GRAMS, GRAM_BITS)])).astype(np.int32)
+
+
 def marking(rows: list[np.ndarray], label: np.ndarray) -> np.ndarray:
     """N-grams that occur in clearly more texts of the category than chance would give."""
     count = lambda pick: np.bincount(np.concatenate([np.empty(0, np.int64), *pick]), minlength=1 << GRAM_BITS)
@@ -123,7 +138,7 @@ def train_toxicity(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, values in texts.slices(batches):
-            ids = [gram_set(normalised(v), GRAMS, GRAM_BITS).astype(np.int32).tobytes() for v in values]
+            ids = [gram_ids(v).tobytes() for v in values]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.binary()), *[part.column(c).cast(pa.int32()) for c in categories]], ["ids", *categories]
             )
