@@ -13,4 +13,7 @@ query over the ``documents`` table of a tables directory:
 * ``language_id``      - language identification from character n-grams.
 * ``language_model``   - attention language model scores.
 * ``secrets``          - incremental secret scans of content-addressed texts.
+* ``spelling``         - spelling variants one letter apart, tied to their most frequent form.
+* ``line_runs``        - removal of lines that many documents share.
+* ``turns``            - cheapest repair of faulty conversations.
 """
