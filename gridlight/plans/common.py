@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlight.session import checkpoint_dir
-from gridlight.sources import csv_tiles, features
-from gridlight.sources.files import is_direct_child
+from gridlight.sinks.documents import commit_version, current_version, new_version_path
+from gridlight.sources import csv_tiles, features, shapefiles
+from gridlight.sources.files import full_path, is_direct_child
 from gridlight.tables import DEFAULT_LAYOUT, InputLayout, InputTables
 
 
@@ -27,17 +28,24 @@ def overlay_records(tables: InputTables) -> DataFrame:
 
 
 def light_cells(
-    tables: InputTables, positional: bool = False, file_count: int | None = None, tile: int | None = None
+    tables: InputTables, positional: bool = False, file_count: int | None = None, tile: int | None = None, all_columns: bool = False
 ) -> DataFrame:
-    """Cells of all light tiles, or of one, whose lines are then picked by file name before they are parsed."""
+    """Cells of all light tiles, or of one, whose lines are then picked by file name before they are parsed.
+
+    With ``all_columns`` they have every column that the files' headers name.
+    """
     lines = tables.light_lines()
     if tile is not None:
         lines = lines.where(F.col("src_file").rlike(rf"(^|\D)0*{int(tile)}\.csv$"))
-    return csv_tiles.light_cells(lines, tables.layout.light, positional, file_count)
+    folder, columns = tables.layout.light, csv_tiles.LIGHT_COLUMNS
+    columns = csv_tiles.header_columns(lines, folder, columns) if all_columns else columns
+    return csv_tiles.read_cells(lines, folder, columns, positional, file_count)
 
 
-def pop_cells(tables: InputTables, positional: bool = False, file_count: int | None = None) -> DataFrame:
-    return csv_tiles.pop_cells(tables.pop_lines(), tables.layout.pop, positional, file_count)
+def pop_cells(tables: InputTables, positional: bool = False, file_count: int | None = None, all_columns: bool = False) -> DataFrame:
+    lines, folder, columns = tables.pop_lines(), tables.layout.pop, csv_tiles.POP_COLUMNS
+    columns = csv_tiles.header_columns(lines, folder, columns) if all_columns else columns
+    return csv_tiles.read_cells(lines, folder, columns, positional, file_count)
 
 
 def fragments(tables: InputTables, compat: bool = False) -> DataFrame:
@@ -76,6 +84,40 @@ def open_tables(spark: SparkSession, tables_dir: str, layout: InputLayout = DEFA
     return InputTables(spark, tables_dir, layout)
 
 
+def decode_overlay(spark: SparkSession, files: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the ``fragments`` and ``dbf_fields`` tables of raw shapefiles as a new version of ``target``; return them read back."""
+    version = new_version_path(target)
+    for name, table in (("fragments", shapefiles.decode(files)), ("dbf_fields", shapefiles.field_descriptors(files))):
+        table.write.parquet(f"{version}/{name}.parquet")
+    commit_version(spark, version)
+    current = current_version(spark, target)
+    return {name: spark.read.parquet(f"{current}/{name}.parquet") for name in ("fragments", "dbf_fields")}
+
+
+def raw_tables(spark: SparkSession, files: DataFrame, light_lines: DataFrame, pop_lines: DataFrame, layout: InputLayout) -> InputTables:
+    """Input tables made of raw files: a folder's shapefiles, with the text lines of both folders of statistics.
+
+    A folder without input files is an error that names it, before anything is written.
+    """
+    listing = files.select("path")
+    for lines in (light_lines, pop_lines):
+        listing = listing.unionByName(lines.where("line_no = 1").select(F.col("src_file").alias("path")))
+    tables = InputTables(spark, "", layout, {"folder_files": listing, "light_lines": light_lines, "pop_lines": pop_lines})
+    check_input_folders(tables)
+    overlay = files.where(is_direct_child(F.col("path"), layout.overlay))
+    tables.given |= decode_overlay(spark, overlay, output_location(spark, "overlay_records"))
+    return tables
+
+
+def folder_tables(spark: SparkSession, layout: InputLayout) -> InputTables:
+    """Input tables of three live folders, which all executors must see."""
+    folders = InputLayout(*[full_path(spark, folder) for folder in (layout.overlay, layout.light, layout.pop)])
+    return raw_tables(
+        spark, shapefiles.read_files(spark, folders.overlay),
+        csv_tiles.read_lines(spark, folders.light), csv_tiles.read_lines(spark, folders.pop), folders,
+    )
+
+
 def totals_as_rows(df: DataFrame, keys: list[str], entries: list[dict[str, Column]]) -> DataFrame:
     """One row per key and entry; an entry maps column names to aggregates, the same names in each.
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridlight.functions.ratios import RATIO_SPECS, add_ratios
 from gridlight.operators.columns import drop_by_pattern, drop_join_keys
@@ -73,21 +72,41 @@ def documents(
     return drop_by_pattern(with_ratios, "F.+", among=light.columns)
 
 
+def _with_own_names(light: DataFrame, fragments: DataFrame, pop: DataFrame) -> DataFrame:
+    """``light`` with ``light_`` before the names that the fragments or population cells have, too (cell keys apart)."""
+    taken = {c.lower() for c in (*fragments.columns, *pop.columns)} - {"obs", "part"}
+    return light.withColumnsRenamed({c: f"light_{c}" for c in light.columns if c.lower() in taken})
+
+
 def documents_from_tables(
-    tables: InputTables, formula: str = "as_written", compat: bool = False, check: bool = True, tile: int | None = None
+    tables: InputTables,
+    formula: str = "as_written",
+    compat: bool = False,
+    check: bool = True,
+    tile: int | None = None,
+    specs=RATIO_SPECS,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Documents of the stored tables; with ``tile`` only those of one light tile, from its own records and lines."""
+    """Documents of the stored tables; with ``tile`` only those of one light tile, from its own records and lines.
+
+    ``specs`` are the ratios as (output, light measure, population measure).
+    With ``all_columns`` the cells have every column that their files' headers
+    name, so measures that are not built in can be used and carried along.
+    """
     counts = common.check_input_folders(tables) if check else {}
     lay = tables.layout
     frags, keys = common.fragments(tables, compat=compat), common.fragment_keys(tables)
     if tile is not None:
         frags, keys = (df.where(F.col("nl_part") == F.lit(int(tile))) for df in (frags, keys))
+    pop = common.pop_cells(tables, compat, counts.get(lay.pop), all_columns)
+    light = common.light_cells(tables, compat, counts.get(lay.light), tile, all_columns)
     return documents(
         tables.spark,
         frags,
-        common.pop_cells(tables, positional=compat, file_count=counts.get(lay.pop)),
-        common.light_cells(tables, positional=compat, file_count=counts.get(lay.light), tile=tile),
+        pop,
+        _with_own_names(light, frags, pop) if all_columns else light,
         formula,
+        specs,
         # compat mode has ids of its own (0 for blank ones), so they are counted as it types them
         key_source=None if compat else keys,
     )
@@ -110,9 +129,15 @@ def run(
     error that names it.  ``fmt`` may be any format that the session knows, and
     ``options`` go to its writer and reader.
     """
-    tables = common.open_tables(spark, tables_dir, layout)
-    docs = documents_from_tables(tables, formula, compat)
-    schema: StructType = docs.schema
+    docs = documents_from_tables(common.open_tables(spark, tables_dir, layout), formula, compat)
+    return replace_documents(docs, target, fmt, name, options)
+
+
+def replace_documents(
+    docs: DataFrame, target: str | None, fmt: str = "parquet", name: str = "documents", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Write ``docs`` to ``target``, replacing what it holds, and return them as read back."""
+    spark, schema = docs.sparkSession, docs.schema
     target = common.output_location(spark, name, target)
     write_documents(docs, target, fmt, options)
     return read_documents(spark, target, schema, fmt, options)
@@ -135,6 +160,41 @@ def light_population_etl(
     return run(spark, tables_dir, target, fmt, layout=InputLayout(overlay, light, pop), options=options)
 
 
+def documents_from_folders(
+    spark: SparkSession,
+    target: str,
+    layout: InputLayout,
+    fmt: str = "parquet",
+    formula: str = "as_written",
+    specs=RATIO_SPECS,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The whole job on three live folders: raw shapefiles and two folders of CSV tiles.
+
+    The shapefiles are decoded first.  Every column that a CSV header names is
+    read, and ``specs`` may name any of them.
+    """
+    tables = common.folder_tables(spark, layout)
+    return replace_documents(documents_from_tables(tables, formula, specs=specs, all_columns=True), target, fmt, options=options)
+
+
+def light_population_from_files(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    overlay: str = "/data/overlay_raw",
+    light: str = DEFAULT_LAYOUT.light,
+    pop: str = DEFAULT_LAYOUT.pop,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The same job on stored copies of the three folders' files: the ``overlay_files``, ``light_lines`` and ``pop_lines`` tables."""
+    layout = InputLayout(overlay, light, pop)
+    stored = common.open_tables(spark, tables_dir, layout)
+    tables = common.raw_tables(spark, stored.overlay_files(), stored.light_lines(), stored.pop_lines(), layout)
+    return replace_documents(documents_from_tables(tables, all_columns=True), target, fmt, "light_population_from_files", options)
+
+
 def light_population_etl_apportioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The job with the apportioned ratio: light per person within the fragment."""
     return run(spark, tables_dir, target, formula="apportioned", name="light_population_etl_apportioned")

@@ -17,7 +17,7 @@ from gridlight.operators import joins
 from gridlight.operators.columns import drop_by_pattern
 from gridlight.operators.stamping import stamp_lines, write_stamped
 from gridlight.plans import common
-from gridlight.sinks.documents import new_version_path, read_documents, write_documents
+from gridlight.sinks.documents import commit_version, current_version, new_version_path, read_documents, write_documents
 from gridlight.sources import csv_tiles, features
 from gridlight.sources.files import is_input_csv, tile_ids, tile_manifest as manifest
 from gridlight.tables import InputTables
@@ -189,18 +189,26 @@ def stamp_tile_id(spark: SparkSession, tables_dir: str, position: int = 6, outpu
 def statistics_tables_write(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write both cell tables as Parquet partitioned by tile id; return the light table read back.
 
-    Each call writes a new version folder under ``output``; the newest one holds
-    the current tables.
+    Each call writes a new version folder under ``output``, marked as complete
+    once it holds both tables; the newest complete one holds the current tables.
     """
     t = _tables(spark, tables_dir)
-    out = new_version_path(common.output_location(spark, "statistics_tables", output))
+    output = common.output_location(spark, "statistics_tables", output)
+    out = new_version_path(output)
     light = common.light_cells(t)
     pop = common.pop_cells(t)
     light_target, pop_target = f"{out}/light_cells", f"{out}/pop_cells"
     for df, target in ((light, light_target), (pop, pop_target)):
         # range on (part, obs): few files per tile, and a hot tile still spreads over tasks
         df.repartitionByRange("part", "obs").write.mode("errorifexists").partitionBy("part").parquet(target)
-    return spark.read.schema(light.schema).parquet(light_target).select(*light.columns)
+    commit_version(spark, out)
+    return spark.read.schema(light.schema).parquet(f"{current_version(spark, output)}/light_cells").select(*light.columns)
+
+
+def shapefile_decode(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Records of the stored raw shapefiles; the record and field-descriptor tables are written together, and the former is returned."""
+    files = _tables(spark, tables_dir).overlay_files()
+    return common.decode_overlay(spark, files, common.output_location(spark, "shapefile_decode", output))["fragments"]
 
 
 def document_sink(spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "json") -> DataFrame:

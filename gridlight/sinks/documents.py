@@ -47,6 +47,24 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Mark a version folder of several tables as complete, once all of them are written.
+
+    Spark marks each table's own folder; readers of the target look for the
+    marker of the version, so they see all of its tables or none.
+    """
+    fs, root, jvm = _fs(spark, version)
+    fs.create(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"), True).close()
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The newest complete version folder of ``target``."""
+    versions = committed_versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"nothing complete at {target}")
+    return versions[-1]
+
+
 def new_version_path(target: str) -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{target.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
@@ -80,10 +98,8 @@ def read_documents(
     """
     reader = spark.read.format(fmt).schema(schema).options(**dict(options or {}))
     if fmt in PATH_FORMATS:
-        versions = committed_versions(spark, target)
-        if not versions:
-            raise FileNotFoundError(f"no complete documents at {target}")
+        version = current_version(spark, target)
         if fmt == "json":
             reader = reader.option("allowNonNumericNumbers", "true")
-        return reader.load(versions[-1])
+        return reader.load(version)
     return reader.load()

@@ -153,6 +153,22 @@ def union_tiles(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def header_columns(lines: DataFrame, folder: str, known=LIGHT_COLUMNS) -> tuple[tuple[str, str], ...]:
+    """``known``, then every other column that a header in ``folder`` names, as a double, by name.
+
+    Column names differ by more than case; of those that do not, and of any
+    called ``part``, which is the tile id, the first in this order counts.
+    """
+    headers = input_lines(lines, folder).where(F.col("line_no") == 1)
+    names = headers.select(F.explode(split_fields(F.col("line"))).alias("name")).distinct().where("name <> ''").collect()
+    columns, taken = list(known), {n.lower() for n, _ in known} | {"part"}
+    for name in sorted(r.name for r in names):
+        if name.lower() not in taken:
+            columns.append((name, "double"))
+            taken.add(name.lower())
+    return tuple(columns)
+
+
 def light_cells(lines: DataFrame, folder: str, positional: bool = False, file_count: int | None = None) -> DataFrame:
     return read_cells(lines, folder, LIGHT_COLUMNS, positional, file_count)
 

@@ -34,6 +34,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` as the paths of the files in it begin: with its file system, unless that is the local one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.makeQualified(path).toString().removeprefix("file:")
+
+
 def _prefix(folder: str) -> str:
     folder = folder.rstrip("/")
     return folder[len("file:"):] if folder.startswith("file:") else folder

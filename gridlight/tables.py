@@ -9,6 +9,11 @@ directory (Parquet, one file or folder per table):
 * ``pop_lines``    - one row per text line of each population CSV tile.
 * ``folder_files`` - one row per file found in the input folders.
 
+Two further tables hold raw input files:
+
+* ``overlay_files`` - path and content of each file of an overlay delivery.
+* ``index_lines``   - one row per text line of each CSV that maps cells to tiles.
+
 Paths inside those tables name the original folders; ``InputLayout`` says
 which folder holds which input.
 """
@@ -58,14 +63,22 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class InputTables:
-    """Lazy access to the decoded input tables of one directory."""
+    """Lazy access to the decoded input tables of one directory.
+
+    ``given`` tables take the place of the stored ones of the same name.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, layout: InputLayout = DEFAULT_LAYOUT):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: InputLayout = DEFAULT_LAYOUT, given: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.given = given or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return spread(df) if name in ROW_WORK_TABLES else df
 
@@ -81,5 +94,11 @@ class InputTables:
     def pop_lines(self) -> DataFrame:
         return self.table("pop_lines")
 
+    def overlay_files(self) -> DataFrame:
+        return self.table("overlay_files")
+
+    def index_lines(self) -> DataFrame:
+        return self.table("index_lines")
+
     def folder_files(self) -> DataFrame:
         return self.table("folder_files")
