@@ -81,3 +81,41 @@ def gini_approx(df: DataFrame, group_cols: list[str], value: str, alpha: float =
         F.sum("_cnt").alias("n"), F.sum("_sx").alias("sx"), F.sum(F.col("_sx") * mid_rank).alias("srx")
     )
     return _finish(per_group, group_cols)
+
+
+def ranked_by_value(shares: DataFrame, group_cols: list[str], amount: str, weight: str) -> DataFrame:
+    """Distinct values ``amount / weight`` per group in ascending order, with what lies below each of them.
+
+    Returns the group, ``value``, the summed ``amount`` and ``weight`` at that
+    value, and ``amount_below`` and ``weight_below``.  Ranges of (group, value) are
+    summed apart and then offset by the ranges before them, so that no group
+    is sorted in one task.  Weights are positive and nothing is null.
+    """
+    value = (F.col(amount) / F.col(weight)).alias("value")
+    values = shares.select(*group_cols, value, amount, weight).groupBy(*group_cols, "value").agg(
+        F.sum(amount).alias(amount), F.sum(weight).alias(weight)
+    )
+    ranges = values.repartitionByRange(*group_cols, "value").withColumn("_chunk", F.spark_partition_id())
+    ranges = ranges.checkpoint()  # chunk numbers must not change between their two uses
+    chunks = ranges.groupBy(*group_cols, "_chunk").agg(F.sum(amount).alias("_a"), F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0.0)
+    before = chunks.select(*group_cols, "_chunk", *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"{c}0") for c in ("_a", "_w")])
+    below = Window.partitionBy(*group_cols, "_chunk").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.join(before, [*group_cols, "_chunk"]).select(
+        *group_cols, "value", amount, weight,
+        (F.col("_a0") + F.coalesce(F.sum(amount).over(below), zero)).alias("amount_below"),
+        (F.col("_w0") + F.coalesce(F.sum(weight).over(below), zero)).alias("weight_below"),
+    )
+
+
+def weighted_gini(ranked: DataFrame, group_cols: list[str], amount: str, weight: str) -> DataFrame:
+    """Weighted Gini coefficient of ``amount / weight`` per group, from ``ranked_by_value``; null if the amounts sum to 0.
+
+    With values in ascending order, the weighted differences of all pairs sum to
+    ``2 * sum(amount * weight_below - weight * amount_below)``.
+    """
+    apart = F.sum(F.col(amount) * F.col("weight_below") - F.col(weight) * F.col("amount_below"))
+    totals = ranked.groupBy(*group_cols).agg(apart.alias("_apart"), F.sum(amount).alias("_a"), F.sum(weight).alias("_w"))
+    gini = F.when(F.col("_a") != F.lit(0.0), F.col("_apart") / (F.col("_a") * F.col("_w")))
+    return totals.select(*group_cols, gini.alias("gini"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridlight.functions.coercion import typed_number
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
-from gridlight.session import BROADCAST_MAX_ROWS, checked_broadcast
+from gridlight.session import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
 
 LIGHT_COLUMNS: tuple[tuple[str, str], ...] = (("obs", "int"),) + tuple((c, "double") for c in LIGHT_MEASURES)
@@ -136,6 +136,15 @@ def parse_cells(
     )
 
 
+def named_fields(lines: DataFrame, names: list[str]) -> DataFrame:
+    """``src_file`` and the text of the named columns for every line after a file's header; null where the file has no such field."""
+    fields = split_fields(F.col("line"))
+    at = [F.array_position(fields, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)]
+    headers = bounded_broadcast(lines.where("line_no = 1").select("src_file", *at))
+    found = lines.where("line_no > 1").select("src_file", fields.alias("_f")).join(headers, "src_file")
+    return found.select("src_file", *[F.when(F.col(f"_p{i}") > 0, F.try_element_at("_f", F.col(f"_p{i}"))).alias(n) for i, n in enumerate(names)])
+
+
 def read_cells(
     lines: DataFrame, folder: str, columns=LIGHT_COLUMNS, positional: bool = False, file_count: int | None = None
 ) -> DataFrame:

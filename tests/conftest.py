@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("fragments", "dbf_fields", "light_lines", "pop_lines", "folder_files")
+TABLES = ("fragments", "dbf_fields", "light_lines", "pop_lines", "folder_files", "index_lines")
 
 
 def sf_dir(scale: str) -> str:
