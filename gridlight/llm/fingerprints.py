@@ -106,11 +106,18 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, agreei
     return left.join(right, "key").where(close).select("query", "print").distinct()
 
 
+def close_documents(prints: DataFrame, asked: Column, radius: int = 3) -> DataFrame:
+    """(query, n_close): for each distinct ``print`` of the rows that are ``asked``, how many rows of ``prints`` lie within the radius."""
+    distinct = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n"))
+    pairs = within_radius(prints.where(asked).select("print").distinct(), distinct.select("print"), radius)
+    return pairs.join(distinct, "print").groupBy("query").agg(F.sum("n").alias("n_close"))
+
+
 def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     """(bucket, place, guest, doc_id, text, next_text) with documents in descending order of ``doc_id``.
 
     The document after the last one is the first.  Documents are dealt to about
-    ``buckets`` ranges of ids, so no task sorts them all.  The first document of
+    ``buckets`` ranges of ids, not all alike in size, so no task sorts them all.  The first document of
     each range also comes to the end of the range before it as a guest, where
     it is the next document of the last one.  Rows without an id come last, and
     rows that share an id are ordered by a hash of their text.
@@ -118,7 +125,7 @@ def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), rank.alias("rank"))
     shares = [k / buckets for k in range(1, buckets)]
-    least = docs.agg(F.percentile_approx("rank", shares or [0.5], 100 * buckets).alias("cuts"), F.max("rank").alias("top")).first()
+    least = docs.agg(F.percentile_approx("rank", shares or [0.5], 10_000).alias("cuts"), F.max("rank").alias("top")).first()
     starts = sorted({*(least.cuts or []), *([least.top] if least.top is not None else [])}, reverse=True)
     first = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
     steps = [1 << k for k in reversed(range(len(starts).bit_length()))]
@@ -144,6 +151,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The edited text has its last third replaced by the beginning of the next
     document.  ``near_next`` is the likeness to that next document itself.
+    ``n_close`` is how many documents, itself included, have a fingerprint that
+    differs in at most three bits; it is found for ids divisible by 100 and null
+    for others.
     """
     docs = texts.documents(spark, tables_dir)
     placed = with_next(docs, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -163,7 +173,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     order = Window.partitionBy("bucket").orderBy("place")
     found = prints.withColumn("next_print", F.lead("print").over(order)).where("guest = 0")
-    return found.select(
+    found = texts.saved(found.drop("bucket", "place", "guest"), "fingerprints")
+    close = close_documents(found, F.col("doc_id") % 100 == 0)
+    return found.join(close, found["print"] == close["query"], "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -171,4 +183,5 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         hex_print(F.col("edited_print")).alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+        F.when(F.col("doc_id") % 100 == 0, F.col("n_close")).alias("n_close"),
     )

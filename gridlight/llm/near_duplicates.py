@@ -28,6 +28,8 @@ HASH_SEED = 42
 SHINGLE_STEP, PAIR_STEP = 1 << 18, 1 << 21
 # Members that one task compares; a shard with more is split.
 SHARD_MEMBERS = 20_000
+# Rows that one task compares with them; a shard with more is split, too.
+SHARD_ROWS = 160_000
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -186,17 +188,19 @@ def close_links(nodes: DataFrame, distance: int = 4, blocks: int = 4, shard_prin
                     )
 
     placed = nodes.select("node", "print").mapInArrow(assign, "node long, print long, shard long, own boolean")
-    # a crowded shard is split: each part has its share of the members, and all rows as queries
-    crowded = (
-        placed.where("own").groupBy("shard").count().where(F.col("count") > SHARD_MEMBERS)
-        .select("shard", F.ceil(F.col("count") / SHARD_MEMBERS).cast("int").alias("parts"))
+    # a crowded shard is split: every block of its members meets every block of its rows in a part of its own
+    sizes = placed.groupBy("shard").agg(F.count_if("own").alias("members"), F.count(F.lit(1)).alias("rows"))
+    crowded = sizes.where((F.col("members") > SHARD_MEMBERS) | (F.col("rows") > SHARD_ROWS)).select(
+        "shard", F.ceil(F.col("members") / SHARD_MEMBERS).cast("int").alias("down"), F.ceil(F.col("rows") / SHARD_ROWS).cast("int").alias("across")
     )
-    placed = (
-        placed.join(crowded, "shard", "left")
-        .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("member", F.col("own") & (F.pmod(F.xxhash64("node"), "parts") == F.col("part")))
-        .select("shard", "part", "node", "print", "member")
+    placed = placed.join(crowded, "shard", "left").withColumns({c: F.greatest(F.coalesce(c, F.lit(1)), F.lit(1)) for c in ("down", "across")})
+    row = F.pmod(F.xxhash64("node"), "down").cast("int")
+    column = F.pmod(F.xxhash64("node", F.lit(1)), "across").cast("int")
+    as_row = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda r: r * F.col("across") + column)
+    as_member = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda c: row * F.col("across") + c)
+    parts = F.when(F.col("own"), F.array_union(as_row, as_member)).otherwise(as_row)
+    placed = placed.withColumn("part", F.explode(parts)).select(
+        "shard", "part", "node", "print", (F.col("own") & (F.floor(F.col("part") / F.col("across")) == row)).alias("member")
     )
 
     def compare(table: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,12 +29,17 @@ from gridlight.llm import texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The fast encoder fails on white space of about twice this length.
+LONG_SPACE = 200_000
+LONG_SPACES = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
 class ByteTokenizer:
     """Token ids of a byte-level BPE tokenizer file, as the ``tokenizers`` library gives them.
 
     Ranks built from the file's own vocabulary encode most texts, several times
-    faster.  A text that holds the string of an added token, or that the fast
-    encoder refuses, goes through ``tokenizers`` itself.
+    faster.  A text that holds the string of an added token or very long white
+    space, or that the fast encoder refuses, goes through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
@@ -52,7 +58,7 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if not any(t in text for t in self.added):
+        if not any(t in text for t in self.added) and not (len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
             try:
                 return self.fast.encode_ordinary(text)
             except Exception:  # the fast encoder gives up on some very long runs of one kind
@@ -118,7 +124,8 @@ def pack(
     document's tokens before it), ``length``, ``ids`` (its token ids; with
     ``checksums`` their CRC-32 as ``ids_crc32`` instead), ``sequence_id`` and
     ``offset``, its place in the sequence.  A null text counts as empty and
-    still gives its end token.  ``tokenizer_path`` must be readable on all
+    still gives its end token, and a very long one is cut into pieces like any
+    other.  ``tokenizer_path`` must be readable on all
     executors.
     """
 

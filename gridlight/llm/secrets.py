@@ -10,7 +10,7 @@ is DataFrame and SQL functions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +22,8 @@ from gridlight.llm import texts
 from gridlight.session import checkpoint_dir
 
 SPANS = "array<struct<start:int,rule:string,end:int>>"
+# Spans that are gathered at once.
+BLOCK = 256
 LEDGER = f"blob binary, rules array<string>, findings {SPANS}"
 
 
@@ -72,6 +74,36 @@ RULES = (
 )
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; an empty one is one block."""
+    last = F.greatest(F.floor((F.size(items) - 1) / BLOCK).cast("int"), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
+def running(items: Column, at: Callable[[Column, Column], Column], out: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``out(before, item)`` for each item, where ``before`` starts at 0 and ``at(before, item)`` is the next one's.
+
+    ``kind`` is the type of an array of results.  Results are gathered in blocks
+    and the blocks at the end, so long arrays are not copied once per item.
+    """
+    none = lambda kind: F.array().cast(kind).alias("out")
+
+    def one(held: Column, item: Column) -> Column:
+        return F.struct(at(held["at"], item).alias("at"), F.concat(held["out"], F.array(out(held["at"], item))).cast(kind).alias("out"))
+
+    def several(held: Column, part: Column) -> Column:
+        done = F.aggregate(part, F.struct(held["at"].alias("at"), none(kind)), one)
+        return once(done, lambda d: F.struct(d["at"].alias("at"), F.concat(held["out"], F.array(d["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), none(f"array<{kind}>"))
+    return F.aggregate(once(items, in_blocks), start, several, lambda held: F.flatten(held["out"]))
+
+
 def rule_spans(text: Column, rule: SecretRule) -> Column:
     """Start and end (exclusive, in code points) of the rule's matches, leftmost first, not overlapping.
 
@@ -84,23 +116,11 @@ def rule_spans(text: Column, rule: SecretRule) -> Column:
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))).alias("size"),
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))).alias("value"),
     )
-    start = lambda held, m: held["at"] + m["gap"]
-    end = lambda held, m: held["at"] + m["gap"] + F.coalesce(m["size"], F.lit(0))
-    spans = F.aggregate(
-        matches,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda held, m: F.struct(
-            end(held, m).alias("at"),
-            F.when(
-                m["value"] >= rule.least,
-                F.concat(held["spans"], F.array(F.struct(start(held, m).alias("start"), F.lit(rule.kind).alias("rule"), end(held, m).alias("end")))),
-            )
-            .otherwise(held["spans"])
-            .cast(SPANS)
-            .alias("spans"),
-        ),
-        lambda held: held["spans"],
+    end = lambda at, m: at + m["gap"] + F.coalesce(m["size"], F.lit(0))
+    span = lambda at, m: F.when(
+        m["value"] >= rule.least, F.struct((at + m["gap"]).alias("start"), F.lit(rule.kind).alias("rule"), end(at, m).alias("end"))
     )
+    spans = F.filter(running(matches, end, span, SPANS), lambda x: x.isNotNull())
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -144,11 +164,10 @@ def scan(versions: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES)
     held = read_ledger(spark, ledger).select("blob", current.alias("findings")).where(F.size("findings") > 0)
     place = {r.kind: i for i, r in enumerate(rules)}
     rank = lambda x: reduce(lambda rest, k: F.when(x["rule"] == k, F.lit(place[k])).otherwise(rest), place, F.lit(len(place)))
-    # sort by (start, place of the rule), then drop the sort key
-    ordered = F.transform(
-        F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_list("findings"))), lambda x: F.struct(x["start"].alias("start"), rank(x).alias("rank"), x["rule"].alias("rule"), x["end"].alias("end")))),
-        lambda x: F.struct(x["start"].alias("start"), x["rule"].alias("rule"), x["end"].alias("end")),
-    )
+    # sort by (start, place of the rule), then drop repeated findings and the sort key
+    ranked = F.transform(F.flatten(F.collect_list("findings")), lambda x: F.struct(x["start"].alias("start"), rank(x).alias("rank"), x["rule"].alias("rule"), x["end"].alias("end")))
+    distinct = once(F.array_sort(ranked), lambda held: F.filter(held, lambda x, i: (i == 0) | (x != F.get(held, i - 1))))
+    ordered = F.transform(distinct, lambda x: F.struct(x["start"].alias("start"), x["rule"].alias("rule"), x["end"].alias("end")))
     return held.groupBy("blob").agg(ordered.alias("findings"))
 
 
@@ -164,18 +183,17 @@ def with_blob(docs: DataFrame) -> DataFrame:
 
 def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with each found span replaced by ``mark``; overlapping spans become one mark."""
-    held = F.aggregate(
-        findings,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda held, x: F.struct(
-            F.greatest(held["at"], x["end"]).alias("at"),
-            F.when(x["start"] < held["at"], held["out"])
-            .otherwise(F.concat(held["out"], F.substring(text, held["at"] + 1, x["start"] - held["at"]), F.lit(mark)))
-            .alias("out"),
-        ),
-        lambda held: F.concat(held["out"], F.substring(text, held["at"] + 1, F.length(text))),
+    whole = F.struct(F.length(text).alias("start"), F.lit("").alias("rule"), F.length(text).alias("end"))
+    between = lambda at, x: F.when((x["start"] >= at), F.struct(at.alias("start"), F.lit("").alias("rule"), x["start"].alias("end")))
+    gaps = running(F.concat(findings, F.array(whole)).cast(SPANS), lambda at, x: F.greatest(at, x["end"]), between, SPANS)
+    # positions in a long text are slow to reach, so a stretch of it is taken out for every block of gaps
+    stretch = lambda b: F.struct(
+        b.alias("gaps"), F.get(b, F.lit(0))["start"].alias("from"),
+        F.substring(text, F.get(b, F.lit(0))["start"] + 1, F.element_at(b, -1)["end"] - F.get(b, F.lit(0))["start"]).alias("text"),
     )
-    return F.when(F.size(findings) > 0, held).otherwise(text)
+    joined = lambda s: F.array_join(F.transform(s["gaps"], lambda g: F.substring(s["text"], g["start"] - s["from"] + 1, g["end"] - g["start"])), mark)
+    kept = once(F.filter(gaps, lambda x: x.isNotNull()), lambda k: F.array_join(F.transform(F.transform(in_blocks(k), stretch), joined), mark))
+    return F.when(F.size(findings) > 0, kept).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:

@@ -71,6 +71,10 @@ class ToxicityChain:
         return earlier
 
 
+# Log odds of a category that was never seen.
+UNTRAINED = -20.0
+
+
 def normalised(text: bytes) -> bytes:
     """Lower-cased words, each after one space, so that an n-gram can tell where a word starts."""
     return b" " + b" ".join(text.lower().split())
@@ -94,7 +98,9 @@ def marking(rows: list[np.ndarray], label: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, label: np.ndarray, penalty: float = 0.1, steps: int = 250) -> tuple[np.ndarray, float]:
-    """L2-penalised logistic regression by accelerated gradient steps."""
+    """L2-penalised logistic regression by accelerated gradient steps; without rows, nothing is likely."""
+    if not len(x):
+        return np.zeros(x.shape[1], np.float32), UNTRAINED
     x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32)
     v = np.ones(x.shape[1], np.float32)
     for _ in range(15):  # largest curvature, by power iteration
@@ -117,7 +123,7 @@ def fit_chain(rows: list[np.ndarray], labels: dict[str, np.ndarray], folds: int
     part = np.arange(len(rows)) % folds
     for category, label in labels.items():
         marks = marking(rows, label)
-        x = np.hstack([np.array([np.isin(marks, r, assume_unique=True) for r in rows], np.float32).reshape(len(rows), -1), earlier])
+        x = np.hstack([np.array([np.isin(marks, r, assume_unique=True) for r in rows], np.float32).reshape(len(rows), len(marks)), earlier])
         weight, bias = fit_logistic(x, label)
         links.append(Link(category, marks, weight, bias))
         unseen = np.zeros(len(rows), np.float32)
@@ -134,6 +140,7 @@ def train_toxicity(
     """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
 
     ``labels`` has ``doc_id`` and one 0/1 column for each of ``categories``.
+    Without labelled documents, the chain finds nothing toxic.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
