@@ -33,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``; none if it does not exist."""
+    fs, root, _ = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
     """Version folders of ``target`` that hold a complete result, oldest first."""
     fs, root, jvm = _fs(spark, target)

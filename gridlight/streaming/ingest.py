@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlight.functions.coercion import typed_number
 from gridlight.sources.csv_tiles import LIGHT_COLUMNS, split_fields, strip_cr
@@ -84,15 +84,25 @@ def start_cell_ingest(
     query keeps running.  Restarting with the same ``checkpoint`` resumes
     where the last committed batch ended.
     """
-    cells = cells_from_files(tile_files_stream(spark, folder, max_files_per_trigger), columns)
+    return append_cells(tile_files_stream(spark, folder, max_files_per_trigger), table, checkpoint, columns, available_now)
+
+
+def append_cells(
+    files: DataFrame, table: str, checkpoint: str, columns=LIGHT_COLUMNS, available_now: bool = True
+) -> StreamingQuery:
+    """Start appending the cells of streamed tile files (``src_file, text``) to the Parquet ``table``."""
     writer = (
-        cells.writeStream.format("parquet")
+        cells_from_files(files, columns).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("part")
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table)
+    return triggered(writer, available_now).start(table)
+
+
+def triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """``writer`` set to take what has landed and stop, or to look for new files every minute."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
 def read_cell_table(spark: SparkSession, table: str, columns=LIGHT_COLUMNS) -> DataFrame:
