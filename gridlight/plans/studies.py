@@ -36,7 +36,7 @@ def cell_tile_index(spark: SparkSession, tables_dir: str, folder: str = INDEX_FO
     return cells.where("obs is not null and part is not null and pop_raster <> ''").distinct()
 
 
-def _people_by_light_cell(t: InputTables) -> DataFrame:
+def people_by_light_cell(t: InputTables) -> DataFrame:
     """People of each census year in every light cell, from the fragments it shares with population cells."""
     fragments = features.typed_fragment_keys(common.overlay_records(t)).select("nl_obs", "nl_part", "pop_obs", "pop_part", "int_area", "pop_area")
     joined = skew_aware_join(fragments, common.pop_cells(t), ["pop_obs", "pop_part"], ["obs", "part"])
@@ -60,7 +60,7 @@ def light_population_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.when(n > 0, total / n)
 
     cells = common.light_cells(t).where("obs is not null").groupBy("part", "obs").agg(*[mean(c).alias(f"_light{y}") for y, c in sums.items()])
-    held = _people_by_light_cell(t)
+    held = people_by_light_cell(t)
     joined = cells.join(held, (F.col("part") == F.col("nl_part")) & (F.col("obs") == F.col("nl_obs")), "left")
     census = {y: max([c for c, _ in CENSUS_YEARS if c <= y], default=CENSUS_YEARS[0][0]) for y in years}
     entries = [F.struct(F.lit(y).alias("year"), F.col(f"_light{y}").alias("light"), F.col(f"_people{census[y]}").alias("people")) for y in years]

@@ -156,13 +156,16 @@ def file_value_types(dbf_fields: DataFrame, names=FRAGMENT_FIELDS) -> DataFrame:
     )
 
 
-def fragments(records: DataFrame, dbf_fields: DataFrame | None = None, compat: bool = False) -> DataFrame:
+def fragments(
+    records: DataFrame, dbf_fields: DataFrame | None = None, compat: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed fragments: the seven attributes plus the centroid point.
 
     Ids are ints, NULL unless the text is a whole number in int range; areas
     are doubles, 0.0 unless the text is a number.  With ``compat`` (needs
     ``dbf_fields``) values are read by their declared field type, blank ids
-    as 0.  Repeated records stay.
+    as 0.  Repeated records stay.  ``keep`` names further columns of the
+    records, which come last.
     """
     require_attributes(records)
     c = with_centroid(records)
@@ -181,7 +184,7 @@ def fragments(records: DataFrame, dbf_fields: DataFrame | None = None, compat: b
             cols.append(expr.alias(n))
     # record order: nl_obs, pop_area, pop_part, int_area, nl_area, nl_part, geometry, pop_obs
     ordered = cols[:6] + [geometry] + cols[6:]
-    return c.select(*ordered)
+    return c.select(*ordered, *keep)
 
 
 def fragments_with_source(records: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from gridlight.plans import common, etl
+from gridlight.sinks.batches import BatchTable
 from gridlight.sources.csv_tiles import LIGHT_MEASURES
+from gridlight.streaming.etl_stream import completed_documents
 from gridlight.streaming.ingest import read_cell_table, start_cell_ingest
 
+from .conftest import assert_same_rows, sf_dir
+
 COLUMNS = (("obs", "int"), ("a", "double"), ("b", "double"))
 
 
@@ -36,3 +43,20 @@ def test_ingest_takes_each_file_once_across_restarts(spark):
 
 def test_light_columns_cover_all_measures():
     assert len(LIGHT_MEASURES) == 48 and LIGHT_MEASURES[0] == "F101992_sum" and LIGHT_MEASURES[-1] == "F182013_mean"
+
+
+def test_each_document_comes_once_whatever_arrives_first(spark, tmp_path):
+    t = common.open_tables(spark, sf_dir("sf0.001"))
+    inputs = {"fragments": common.fragments(t), "pop": common.pop_cells(t), "light": common.light_cells(t)}
+    tables = {name: BatchTable(spark, str(tmp_path / name), df.schema) for name, df in inputs.items()}
+    found = []
+    for batch in range(3):
+        for name, df in inputs.items():
+            came = df.where(F.pmod(F.xxhash64(F.lit(name), *[F.col(f"`{c}`") for c in df.columns]), F.lit(3)) == batch)
+            tables[name].write(came, batch)
+            if batch == 1:  # a repeated attempt takes the place of the first
+                tables[name].write(came, batch)
+        found += completed_documents(tables, batch).collect()
+    want = etl.documents_from_tables(t).collect()
+    assert want
+    assert_same_rows(found, want)
