@@ -1,4 +1,4 @@
-"""Settlements: connected areas of lit cells, across tile borders.
+"""Where light is: settlements as connected areas of lit cells, and people far from any light.
 
 A light tile spans two degrees and has 96 by 96 cells, numbered row by row from its
 north-west corner.  Tiles are numbered eastwards from 180 W, row by row from the
@@ -12,8 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlight.functions.measures import light_column
+from gridlight.functions.measures import light_column, pop_column
+from gridlight.functions.numeric import is_finite
+from gridlight.functions.ratios import people
 from gridlight.operators.components import connected_components
+from gridlight.operators.joins import skew_aware_join
+from gridlight.operators.nearest import nearest_km
 from gridlight.plans import common
 from gridlight.plans.studies import people_by_light_cell
 
@@ -83,3 +87,21 @@ def lit_settlements(spark: SparkSession, tables_dir: str, threshold: float = 0.0
     return found.select(
         F.expr(f"region div {TILE_CELLS}").alias("part"), (F.col("region") % TILE_CELLS).cast("int").alias("obs"), "cells", "light", "people"
     )
+
+
+def unlit_people_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per fragment with people but without light in 2010, and its distance to the nearest lit fragment.
+
+    ``km`` is null if no fragment is lit.
+    """
+    t = common.open_tables(spark, tables_dir)
+    light = common.light_cells(t).select("obs", "part", F.col(light_column("F18", 2010, "sum")).alias("light"))
+    fragments = common.fragments(t).withColumns({"x": F.col("geometry.coordinates")[0], "y": F.col("geometry.coordinates")[1]})
+    seen = skew_aware_join(fragments.drop("geometry", "nl_area"), light.where("light >= 0"), ["nl_obs", "nl_part"], ["obs", "part"])
+    seen = seen.drop("obs", "part").checkpoint()
+    held = common.pop_cells(t).select("obs", "part", F.col(f"`{pop_column('10', 'sum')}`").alias("figure"))
+    unlit = skew_aware_join(seen.where("light = 0"), held, ["pop_obs", "pop_part"], ["obs", "part"])
+    unlit = unlit.withColumn("people", people(F.col("figure"), F.col("int_area"), F.col("pop_area")))
+    unlit = unlit.where(is_finite(F.col("people")) & (F.col("people") > 0))
+    groups = unlit.select("nl_part", "nl_obs", "pop_part", "pop_obs", "x", "y", "people").checkpoint()
+    return groups.join(nearest_km(groups, seen.where("light > 0")), ["x", "y"], "left").select(*groups.columns, "km")
