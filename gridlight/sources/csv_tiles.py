@@ -72,6 +72,17 @@ def _typed(value: Column, dtype: str) -> Column:
     return typed_number(value, dtype)
 
 
+def header_positions(header: Column, names: list[str]) -> list[Column]:
+    """The place of each name in a file's header, as ``_p0``, ``_p1`` and so on; 0 if the header lacks it."""
+    return [F.array_position(header, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)]
+
+
+def typed_cells(fielded: DataFrame, columns) -> DataFrame:
+    """Typed ``columns``, then ``part``, of lines split into fields ``_f`` with their file's ``header_positions``."""
+    values = [F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_f"), F.col(f"_p{i}"))) for i in range(len(columns))]
+    return fielded.select(*[_typed(v, t).alias(n) for v, (n, t) in zip(values, columns)], F.col("part"))
+
+
 def parse_cells(
     lines: DataFrame,
     columns=LIGHT_COLUMNS,
@@ -117,7 +128,7 @@ def parse_cells(
     files = header_lines.select(
         F.col("src_file"),
         tile_id(F.col("src_file")).alias("part"),
-        *[F.array_position(header, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)],
+        *header_positions(header, names),
     )
     if file_count is None:
         files = checked_broadcast(files, empty)
@@ -126,14 +137,7 @@ def parse_cells(
     elif file_count <= BROADCAST_MAX_ROWS:
         files = F.broadcast(files)
     fielded = data.select(F.col("src_file"), split_fields(F.col("line")).alias("_f")).join(files, "src_file")
-    values = [
-        F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_f"), F.col(f"_p{i}")))
-        for i in range(len(names))
-    ]
-    return fielded.select(
-        *[_typed(v, t).alias(n) for v, (n, t) in zip(values, columns)],
-        F.col("part"),
-    )
+    return typed_cells(fielded, columns)
 
 
 def named_fields(lines: DataFrame, names: list[str]) -> DataFrame:

@@ -11,12 +11,11 @@ tile delivered weeks late is simply picked up by a later batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridlight.functions.coercion import typed_number
-from gridlight.sources.csv_tiles import LIGHT_COLUMNS, split_fields, strip_cr
+from gridlight.sources.csv_tiles import LIGHT_COLUMNS, header_positions, split_fields, strip_cr, typed_cells
 from gridlight.sources.files import tile_id
 
 
@@ -52,21 +51,15 @@ def cells_from_files(files: DataFrame, columns=LIGHT_COLUMNS) -> DataFrame:
     """Typed cells of whole-file rows: each data line against its own file's header."""
     lines = F.split(F.col("text"), "\n", -1)
     no_trailing = F.when(F.element_at(lines, -1) == F.lit(""), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    exploded = files.select(
-        "src_file",
-        F.split(strip_cr(F.element_at(no_trailing, 1)), ",", -1).alias("_h"),
-        F.explode(F.slice(no_trailing, 2, F.greatest(F.size(no_trailing) - 1, F.lit(0)))).alias("line"),
-    )
-    fielded = exploded.select("src_file", "_h", split_fields(F.col("line")).alias("_f"))
-
-    def value(name: str) -> Column:
-        pos = F.array_position(F.col("_h"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
-
-    return fielded.select(
-        *[typed_number(value(n), t).alias(n) for n, t in columns],
+    header = F.split(strip_cr(F.element_at("_lines", 1)), ",", -1)
+    # all that a file's lines share is computed before they become rows, so once per file
+    read = files.select("src_file", no_trailing.alias("_lines")).select(
         tile_id(F.col("src_file")).alias("part"),
+        *header_positions(header, [n for n, _ in columns]),
+        F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_lines"),
     )
+    lines_of = read.select("*", F.explode("_lines").alias("line")).drop("_lines")
+    return typed_cells(lines_of.withColumn("_f", split_fields(F.col("line"))), columns)
 
 
 def start_cell_ingest(

@@ -7,7 +7,7 @@ from gridlight.plans import common, etl
 from gridlight.sinks.batches import BatchTable
 from gridlight.sources.csv_tiles import LIGHT_MEASURES
 from gridlight.streaming.etl_stream import completed_documents
-from gridlight.streaming.ingest import read_cell_table, start_cell_ingest
+from gridlight.streaming.ingest import cells_from_files, read_cell_table, start_cell_ingest
 
 from .conftest import assert_same_rows, sf_dir
 
@@ -60,3 +60,12 @@ def test_each_document_comes_once_whatever_arrives_first(spark, tmp_path):
     want = etl.documents_from_tables(t).collect()
     assert want
     assert_same_rows(found, want)
+
+
+def test_header_is_read_once_per_file_and_not_for_each_line(spark):
+    files = spark.createDataFrame([("/in/t_5.csv", "b,obs\r\n2.5,1\r\n,2\r\n")], "src_file string, text string")
+    cells = cells_from_files(files, COLUMNS)
+    assert sorted(map(tuple, cells.collect())) == [(1, None, 2.5, 5), (2, None, None, 5)]
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate explode")]
+    assert "text#" not in above and "array_position" not in above
