@@ -79,3 +79,10 @@ def test_centroid_moves_with_polygon_and_ignores_start(spark, x0, y0, w, h, dx,
     a, b = [r.c for r in df.select("i", centroid(F.col("rings")).alias("c")).orderBy("i").collect()]
     assert math.isclose(a.x, x0 + w / 2, abs_tol=1e-9) and math.isclose(a.y, y0 + h / 2, abs_tol=1e-9)
     assert math.isclose(b.x, a.x + dx, abs_tol=1e-9) and math.isclose(b.y, a.y + dy, abs_tol=1e-9)
+
+
+def test_centroid_does_not_repeat_the_terms_of_an_edge(spark):
+    shape = spark.createDataFrame([], "rings array<array<struct<x:double, y:double>>>")
+    text = shape.select(centroid(F.col("rings")).alias("c"))._jdf.queryExecution().analyzed().toString()
+    # two to move a point to the origin, one in the edge's product, and two for each use of a length
+    assert text.count(" - ") == 9
