@@ -29,7 +29,12 @@ FRAGMENT_FIELDS = ("nl_obs", "pop_area", "pop_part", "int_area", "nl_area", "nl_
 
 # Digits with an optional sign, decimal point and exponent.  Casts also accept
 # type suffixes ("7f"), hexadecimal floats, "NaN" and "Infinity"; data has none.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+PLAIN_NUMBER = f"^{NUMBER}$"
+
+
+def is_plain_number(text: Column) -> Column:
+    return F.trim(text).rlike(PLAIN_NUMBER)
 
 
 def typed_number(text: Column, dtype: str) -> Column:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlight.functions.coercion import typed_number
+from gridlight.functions.coercion import NUMBER, is_plain_number, typed_number
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
 from gridlight.session import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
 
 def strip_cr(line: Column) -> Column:
     """The line without a trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.contains("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -63,6 +63,27 @@ def split_fields(line: Column) -> Column:
     return F.split(strip_cr(line), ",", -1)
 
 
+# Finds the comma before a field that is neither blank nor a plain number.
+ODD_FIELD = rf",(?! *(?:{NUMBER})? *(?:,|\r?$))"
+# In a line of these characters alone, a cast to double takes just the plain numbers.
+NUMBER_TEXT = r"^[0-9eE+\-., ]*\r?$"
+
+
+def has_odd_field(line: Column) -> Column:
+    """True if a field of the line holds something else than a plain number, as a header does."""
+    return F.concat(F.lit(","), line).rlike(ODD_FIELD)
+
+
+def number_fields(line: Column) -> Column:
+    """The fields of a line, without those that a cast to double would wrongly take for a number.
+
+    One look at the whole line tells whether its fields have to be checked one by one.
+    """
+    fields = split_fields(line)
+    checked = F.transform(fields, lambda f: F.when(is_plain_number(f), f))
+    return F.when(line.rlike(NUMBER_TEXT), fields).otherwise(checked)
+
+
 def input_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Lines of the input files of ``folder``: direct children named ``*.csv``."""
     return lines.where(is_input_csv(F.col("src_file"), folder))
@@ -72,15 +93,20 @@ def _typed(value: Column, dtype: str) -> Column:
     return typed_number(value, dtype)
 
 
+def _number(field: Column, dtype: str) -> Column:
+    """One of the ``number_fields`` as a number; blank ones give NULL."""
+    return field.try_cast(dtype) if dtype == "double" else _typed(field, dtype)
+
+
 def header_positions(header: Column, names: list[str]) -> list[Column]:
-    """The place of each name in a file's header, as ``_p0``, ``_p1`` and so on; 0 if the header lacks it."""
-    return [F.array_position(header, F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)]
+    """The place of each name in a file's header, as ``_p0``, ``_p1`` and so on; NULL if the header lacks it."""
+    return [F.nullif(F.array_position(header, F.lit(n)).cast("int"), F.lit(0)).alias(f"_p{i}") for i, n in enumerate(names)]
 
 
 def typed_cells(fielded: DataFrame, columns) -> DataFrame:
-    """Typed ``columns``, then ``part``, of lines split into fields ``_f`` with their file's ``header_positions``."""
-    values = [F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_f"), F.col(f"_p{i}"))) for i in range(len(columns))]
-    return fielded.select(*[_typed(v, t).alias(n) for v, (n, t) in zip(values, columns)], F.col("part"))
+    """Typed ``columns``, then ``part``, of lines split into ``number_fields`` as ``_f`` with their file's ``header_positions``."""
+    values = [F.try_element_at(F.col("_f"), F.col(f"_p{i}")) for i in range(len(columns))]
+    return fielded.select(*[_number(v, t).alias(n) for v, (n, t) in zip(values, columns)], F.col("part"))
 
 
 def parse_cells(
@@ -113,14 +139,14 @@ def parse_cells(
         header = first["h"].split(",")
         pos = {n: header.index(n) + 1 for n in names if n in header}
         fielded = data.select(
-            F.col("src_file"), split_fields(F.col("line")).alias("_f")
+            F.col("src_file"), number_fields(F.col("line")).alias("_f")
         )
         values = [
             (F.try_element_at(F.col("_f"), F.lit(pos[n])) if n in pos else F.lit(None).cast("string"))
             for n in names
         ]
         return fielded.select(
-            *[_typed(v, t).alias(n) for v, (n, t) in zip(values, columns)],
+            *[_number(v, t).alias(n) for v, (n, t) in zip(values, columns)],
             tile_id(F.col("src_file")).alias("part"),
         )
 
@@ -136,7 +162,7 @@ def parse_cells(
         raise ValueError(empty)
     elif file_count <= BROADCAST_MAX_ROWS:
         files = F.broadcast(files)
-    fielded = data.select(F.col("src_file"), split_fields(F.col("line")).alias("_f")).join(files, "src_file")
+    fielded = data.select(F.col("src_file"), number_fields(F.col("line")).alias("_f")).join(files, "src_file")
     return typed_cells(fielded, columns)
 
 

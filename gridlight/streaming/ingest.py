@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridlight.sources.csv_tiles import LIGHT_COLUMNS, header_positions, split_fields, strip_cr, typed_cells
+from gridlight.sources.csv_tiles import LIGHT_COLUMNS, header_positions, number_fields, strip_cr, typed_cells
 from gridlight.sources.files import tile_id
 
 
@@ -59,7 +59,7 @@ def cells_from_files(files: DataFrame, columns=LIGHT_COLUMNS) -> DataFrame:
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_lines"),
     )
     lines_of = read.select("*", F.explode("_lines").alias("line")).drop("_lines")
-    return typed_cells(lines_of.withColumn("_f", split_fields(F.col("line"))), columns)
+    return typed_cells(lines_of.withColumn("_f", number_fields(F.col("line"))), columns)
 
 
 def start_cell_ingest(

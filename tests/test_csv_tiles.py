@@ -87,6 +87,34 @@ def test_line_validation_reasons(spark):
     ]
 
 
+def test_only_plain_numbers_are_read(spark):
+    # made-up fields: the first ones are numbers, a cast would take some of the others for one
+    good = {"7": 7.0, " 7 ": 7.0, "+1.5e-3": 0.0015, "5.": 5.0, ".5": 0.5}
+    odd = ["7f", "7d", "NaN", "Infinity", "0x1p3", "1-2", ".", "1 2", "e5", "-", "", " "]
+    texts = [*good, *odd]
+    # each text in a line of numbers alone, and in one with a word
+    lines = ["obs,a,b", *[f"{i},{v},1" for i, v in enumerate(texts)], *[f"{i},{v},word\r" for i, v in enumerate(texts)]]
+    got = csv_tiles.read_cells(lines_df(spark, {"/in/t_1.csv": lines}), "/in", COLUMNS).collect()
+    assert sorted((r.obs, str(r.a)) for r in got) == sorted(2 * [(i, str(good.get(v))) for i, v in enumerate(texts)])
+    ids = csv_tiles.read_cells(lines_df(spark, {"/in/t_1.csv": ["obs,a,b", ".,1,1", "1e0,1,1", " 3,1,1"]}), "/in", COLUMNS).collect()
+    assert [r.obs for r in ids] == [None, None, 3]
+
+
+def test_readable_lines_are_told_by_their_own_fields(spark):
+    from gridlight.plans.reports import line_failures, readable_lines
+
+    # made-up broken tiles for the test
+    files = {"/in/t_1.csv": ["obs,a,b", "1,1,2\r", "2,1", "x,1,2", "3,1-2,2", "4,,", "5,NaN,1"], "/in/t_2.csv": ["a,b", "1,2"]}
+    lines = lines_df(spark, files)
+    readable = readable_lines(lines, ("obs", "a"))
+    plan = readable._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "LeftAnti" not in plan
+    place = lambda rows: {(r.src_file, r.line_no) for r in rows}
+    kept, failed = place(readable.collect()), place(line_failures(lines, ("obs", "a")).where("line_no > 1").collect())
+    assert kept == {("/in/t_1.csv", n) for n in (1, 2, 6)} | {("/in/t_2.csv", 1)}
+    assert kept | failed == place(lines.collect()) and not kept & failed
+
+
 def test_read_cells_from_folder_aligns_headers_and_splits(spark):
     d = tempfile.mkdtemp(prefix="gridlight-csvdir-")
     with open(os.path.join(d, "night_part_5123.csv"), "w", newline="") as f:
