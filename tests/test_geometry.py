@@ -4,7 +4,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridlight.functions.geometry import centroid, point_in_polygon, ring_signed_area, total_signed_area
+from gridlight.functions.geometry import batch_centroid, centroid, point_in_polygon, ring_signed_area, total_signed_area
+
+from .conftest import assert_same_rows
 
 SCHEMA = "i int, rings array<array<struct<x:double,y:double>>>"
 
@@ -86,3 +88,26 @@ def test_centroid_does_not_repeat_the_terms_of_an_edge(spark):
     text = shape.select(centroid(F.col("rings")).alias("c"))._jdf.queryExecution().analyzed().toString()
     # two to move a point to the origin, one in the edge's product, and two for each use of a length
     assert text.count(" - ") == 9
+
+
+def test_batches_of_shapes_have_the_same_centroids(spark):
+    at = lambda x, y: {"x": x, "y": y}
+    nan = float("nan")
+    odd = [
+        None, [], [[]], [None], [[], cw(0, 0, 2, 2)], [cw(0, 0, 2, 2), None], [None, cw(0, 0, 2, 2)], [[None, at(1.0, 2.0)]],
+        [[at(1.0, 2.0), at(None, 4.0), at(5.0, 6.0)]], [[at(None, 2.0), at(3.0, 4.0)]], [[at(1.0, 2.0), at(3.0, None)]],
+        [[at(nan, 2.0), at(3.0, 4.0), at(3.0, 5.0)]], [[at(7.0, 8.0)]], [cw(0, 0, 2, 2), ccw(0, 0, 2, 2)],
+    ]
+    many = [[ring(*[(X + E * math.cos(k * n), Y + E * math.sin(k * k)) for k in range(n)])] for n in range(1, 60)]
+    for shapes in (odd[:4], odd + [r for r, _ in CASES] + many):
+        df = spark.createDataFrame(list(enumerate(shapes)), SCHEMA).coalesce(1)
+        # lengths may differ in their last digit, which moves the centroid of a shape without area
+        assert_same_rows(*[df.select("i", f(F.col("rings"))).collect() for f in (batch_centroid, centroid)], digits=14)
+
+
+def test_fragments_take_their_centroids_from_batches(spark):
+    from gridlight.sources.features import with_centroid
+
+    records = spark.createDataFrame([], "shape_type int, deleted boolean, rings array<array<struct<x:double, y:double>>>")
+    plan = with_centroid(records).select("_c.x", "_c.y")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "zip_with" not in plan
