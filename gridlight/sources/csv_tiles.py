@@ -21,7 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlight.functions.coercion import NUMBER, is_plain_number, typed_number
+from gridlight.functions.coercion import NUMBER, typed_number
+from gridlight.functions.fields import numbers_at
 from gridlight.functions.measures import LIGHT_MEASURES, POP_MEASURES
 from gridlight.session import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from gridlight.sources.files import is_input_csv, tile_id
@@ -65,8 +66,6 @@ def split_fields(line: Column) -> Column:
 
 # Finds the comma before a field that is neither blank nor a plain number.
 ODD_FIELD = rf",(?! *(?:{NUMBER})? *(?:,|\r?$))"
-# In a line of these characters alone, a cast to double takes just the plain numbers.
-NUMBER_TEXT = r"^[0-9eE+\-., ]*\r?$"
 
 
 def has_odd_field(line: Column) -> Column:
@@ -74,16 +73,6 @@ def has_odd_field(line: Column) -> Column:
     return F.concat(F.lit(","), line).rlike(ODD_FIELD)
 
 
-def number_fields(line: Column) -> Column:
-    """The fields of a line, without those that a cast to double would wrongly take for a number.
-
-    One look at the whole line tells whether its fields have to be checked one by one.
-    """
-    fields = split_fields(line)
-    checked = F.transform(fields, lambda f: F.when(is_plain_number(f), f))
-    return F.when(line.rlike(NUMBER_TEXT), fields).otherwise(checked)
-
-
 def input_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Lines of the input files of ``folder``: direct children named ``*.csv``."""
     return lines.where(is_input_csv(F.col("src_file"), folder))
@@ -93,20 +82,15 @@ def _typed(value: Column, dtype: str) -> Column:
     return typed_number(value, dtype)
 
 
-def _number(field: Column, dtype: str) -> Column:
-    """One of the ``number_fields`` as a number; blank ones give NULL."""
-    return field.try_cast(dtype) if dtype == "double" else _typed(field, dtype)
+def header_positions(header: Column, names: list[str]) -> Column:
+    """The place of each name in a file's header, from 1; 0 if the header lacks it."""
+    return F.array(*[F.coalesce(F.array_position(header, F.lit(n)).cast("int"), F.lit(0)) for n in names])
 
 
-def header_positions(header: Column, names: list[str]) -> list[Column]:
-    """The place of each name in a file's header, as ``_p0``, ``_p1`` and so on; NULL if the header lacks it."""
-    return [F.nullif(F.array_position(header, F.lit(n)).cast("int"), F.lit(0)).alias(f"_p{i}") for i, n in enumerate(names)]
-
-
-def typed_cells(fielded: DataFrame, columns) -> DataFrame:
-    """Typed ``columns``, then ``part``, of lines split into ``number_fields`` as ``_f`` with their file's ``header_positions``."""
-    values = [F.try_element_at(F.col("_f"), F.col(f"_p{i}")) for i in range(len(columns))]
-    return fielded.select(*[_number(v, t).alias(n) for v, (n, t) in zip(values, columns)], F.col("part"))
+def typed_cells(lines: DataFrame, columns) -> DataFrame:
+    """Typed ``columns``, then ``part``, of each ``line`` with its file's ``header_positions`` as ``_at``."""
+    read = lines.select(numbers_at(strip_cr(F.col("line")), F.col("_at"), [t for _, t in columns]).alias("_v"), "part")
+    return read.select(*[F.col(f"_v._{i}").alias(n) for i, (n, _) in enumerate(columns)], "part")
 
 
 def parse_cells(
@@ -137,24 +121,14 @@ def parse_cells(
         if first is None:
             raise ValueError(empty)
         header = first["h"].split(",")
-        pos = {n: header.index(n) + 1 for n in names if n in header}
-        fielded = data.select(
-            F.col("src_file"), number_fields(F.col("line")).alias("_f")
-        )
-        values = [
-            (F.try_element_at(F.col("_f"), F.lit(pos[n])) if n in pos else F.lit(None).cast("string"))
-            for n in names
-        ]
-        return fielded.select(
-            *[_number(v, t).alias(n) for v, (n, t) in zip(values, columns)],
-            tile_id(F.col("src_file")).alias("part"),
-        )
+        at = F.array(*[F.lit(header.index(n) + 1 if n in header else 0) for n in names])
+        return typed_cells(data.select("line", at.alias("_at"), tile_id(F.col("src_file")).alias("part")), columns)
 
     header = split_fields(F.col("line"))
     files = header_lines.select(
         F.col("src_file"),
         tile_id(F.col("src_file")).alias("part"),
-        *header_positions(header, names),
+        header_positions(header, names).alias("_at"),
     )
     if file_count is None:
         files = checked_broadcast(files, empty)
@@ -162,8 +136,7 @@ def parse_cells(
         raise ValueError(empty)
     elif file_count <= BROADCAST_MAX_ROWS:
         files = F.broadcast(files)
-    fielded = data.select(F.col("src_file"), number_fields(F.col("line")).alias("_f")).join(files, "src_file")
-    return typed_cells(fielded, columns)
+    return typed_cells(data.select("src_file", "line").join(files, "src_file"), columns)
 
 
 def named_fields(lines: DataFrame, names: list[str]) -> DataFrame:

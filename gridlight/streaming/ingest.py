@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridlight.sources.csv_tiles import LIGHT_COLUMNS, header_positions, number_fields, strip_cr, typed_cells
+from gridlight.sources.csv_tiles import LIGHT_COLUMNS, header_positions, split_fields, typed_cells
 from gridlight.sources.files import tile_id
 
 
@@ -51,15 +51,14 @@ def cells_from_files(files: DataFrame, columns=LIGHT_COLUMNS) -> DataFrame:
     """Typed cells of whole-file rows: each data line against its own file's header."""
     lines = F.split(F.col("text"), "\n", -1)
     no_trailing = F.when(F.element_at(lines, -1) == F.lit(""), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    header = F.split(strip_cr(F.element_at("_lines", 1)), ",", -1)
+    header = split_fields(F.element_at("_lines", 1))
     # all that a file's lines share is computed before they become rows, so once per file
     read = files.select("src_file", no_trailing.alias("_lines")).select(
         tile_id(F.col("src_file")).alias("part"),
-        *header_positions(header, [n for n, _ in columns]),
+        header_positions(header, [n for n, _ in columns]).alias("_at"),
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_lines"),
     )
-    lines_of = read.select("*", F.explode("_lines").alias("line")).drop("_lines")
-    return typed_cells(lines_of.withColumn("_f", number_fields(F.col("line"))), columns)
+    return typed_cells(read.select("part", "_at", F.explode("_lines").alias("line")), columns)
 
 
 def start_cell_ingest(

@@ -135,3 +135,18 @@ def test_read_cells_from_folder_aligns_headers_and_splits(spark):
     assert small == [(0, 7.0, 11.0, 5123), (0, 7.5, None, 5123), (1, 6.0, 0.0, 5123), (2, 4.0, 3.0, 7)]
     big = [r for r in rows if r[3] == 99]
     assert len(big) == 20000 and big[0] == (0, 0.0, 0.5, 99) and big[-1] == (19999, 19999.0, 19999.5, 99)
+
+
+def test_lines_are_read_in_batches(spark):
+    from gridlight.functions.coercion import INT_MAX
+    from gridlight.streaming.ingest import cells_from_files
+
+    # made-up lines: short and long ones, numbers out of range, an empty line and one that is missing
+    lines = ["obs,b,x,a", f"{INT_MAX},+1,no,2", f"{INT_MAX + 1},1e400,,-1e-400", "7", "+8,1,2,3,4", "", "-0,-0.0,,"]
+    wanted = [(INT_MAX, 2.0, 1.0, 3), (None, -0.0, float("inf"), 3), (7, None, None, 3), (8, 3.0, 1.0, 3), (None, None, None, 3), (0, None, -0.0, 3)]
+    stored = lines_df(spark, {"/in/t_3.csv": [*lines, None]})
+    files = spark.createDataFrame([("/in/t_3.csv", "\n".join(lines) + "\n")], "src_file string, text string")
+    read = (csv_tiles.read_cells(stored, "/in", COLUMNS), [*wanted, (None, None, None, 3)]), (cells_from_files(files, COLUMNS), wanted)
+    for cells, expected in read:
+        assert "ArrowEvalPython" in cells._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(repr, map(tuple, cells.collect()))) == sorted(map(repr, expected))
