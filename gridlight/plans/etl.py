@@ -46,11 +46,13 @@ def joined_cells(
         {"pop": [F.col("pop_obs"), F.col("pop_part")], "light": [F.col("nl_obs"), F.col("nl_part")]},
         hot_rows,
     )
-    with_pop = skew_aware_join(
-        fragments, pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"], materialize=True
+    # light first: the second shuffle then carries the few sums that the ratios need, not every population measure
+    with_light = skew_aware_join(
+        fragments, light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"], materialize=True
     )
-    joined = skew_aware_join(drop_join_keys(with_pop), light, ["nl_obs", "nl_part"], ["obs", "part"], hot=hot["light"])
-    return drop_join_keys(joined)
+    joined = skew_aware_join(drop_join_keys(with_light), pop, ["pop_obs", "pop_part"], ["obs", "part"], hot=hot["pop"])
+    measures = [c for cells in (pop, light) for c in cells.columns if c not in ("obs", "part")]
+    return drop_join_keys(joined).select(*fragments.columns, *[f"`{c}`" for c in measures])
 
 
 def documents(

@@ -80,9 +80,10 @@ def write_documents(df: DataFrame, target: str, fmt: str = "parquet", options: d
     """Replace the documents at ``target`` with the rows of ``df``; return what was written.
 
     For path formats this is the new version folder; the write becomes visible
-    when Spark commits the job.
+    when Spark commits the job.  JSON, which repeats every field's name in each
+    document, is compressed unless ``options`` say otherwise.
     """
-    options = dict(options or {})
+    options = ({"compression": "gzip"} if fmt == "json" else {}) | dict(options or {})
     spark = df.sparkSession
     if fmt in PATH_FORMATS:
         version = new_version_path(target)
